@@ -69,7 +69,7 @@ def fit_logistic(train: DataFrame, c: float, label: str = "label"):
 def fit_linear_svm(train: DataFrame, c: float, label: str = "label", features: str = "features"):
     n = train.count()
     svm = LinearSVC(featuresCol=features, labelCol=label, regParam=1.0 / (c * n),
-                    standardization=False, fitIntercept=True, maxIter=1000, tol=1e-9)
+                    standardization=False, fitIntercept=True, maxIter=500, tol=1e-6)
     return svm.fit(train)
 
 
@@ -124,9 +124,8 @@ def fit_rbf_svm(train: DataFrame, c: float, fmap: FourierMap, label: str = "labe
 
 
 def rbf_margins(model, fmap: FourierMap, df: DataFrame) -> DataFrame:
-    pred = model.transform(fmap.transform(df).withColumnRenamed("features", "_orig")
-                           .withColumnRenamed("rff", "features"))
-    return margin_of(pred).withColumnRenamed("features", "rff").withColumnRenamed("_orig", "features")
+    # The model reads the mapped "rff" vector it was fitted on.
+    return margin_of(model.transform(fmap.transform(df)))
 
 
 def platt_fit(margins: DataFrame, label: str = "label", margin: str = "margin") -> tuple[float, float]:
@@ -150,10 +149,30 @@ def fit_boosted(train: DataFrame, trees: int, depth: int, rate: float, weight: f
     w = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0)))
     gbt = GBTClassifier(featuresCol="features", labelCol=label, weightCol="_w", maxIter=trees,
                         maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed,
-                        maxBins=64, checkpointInterval=10, cacheNodeIds=True, subsamplingRate=1.0)
+                        maxBins=32, checkpointInterval=10, subsamplingRate=1.0)
     return gbt.fit(w)
 
 
+def staged_scores(model, df: DataFrame, n_trees: int, out: str = "score") -> DataFrame:
+    """Churn probability of the first ``n_trees`` trees of a fitted boosted model.
+
+    Boosting without subsampling is deterministic and sequential, so the
+    prefix equals a model fitted with ``n_trees`` iterations; the tuning grid
+    evaluates its shorter ensembles this way instead of refitting them.
+    """
+    trees, weights = model.trees[:n_trees], model.treeWeights[:n_trees]
+    cur = df
+    margin = None
+    for i, (tree, wt) in enumerate(zip(trees, weights)):
+        tree.setFeaturesCol("features").setPredictionCol(f"_t{i}")
+        cur = tree.transform(cur)
+        term = F.col(f"_t{i}") * F.lit(float(wt))
+        margin = term if margin is None else margin + term
+    # Logistic loss: p = 1 / (1 + exp(-2 F)).
+    scored = cur.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin)))
+    return scored.drop(*[f"_t{i}" for i in range(len(trees))])
+
+
 # ---------------------------------------------------------------- tuning
 
 @dataclass
@@ -175,12 +194,13 @@ class TuningResult:
 def cross_validate(frame: DataFrame, folds: int, prepare: Callable[[DataFrame, DataFrame], tuple],
                    fit_predict: Callable[[DataFrame, DataFrame, dict], DataFrame],
                    params: list[dict], family: str, parallelism: int = 4,
-                   fold_col: str = "fold") -> TuningResult:
+                   fold_col: str = "fold", group_params=None) -> TuningResult:
     """Mean class-1 recall of each parameter combination over ``folds`` folds.
 
     ``prepare(train, valid)`` refits fold-level state (scaler, balancing) and
-    returns the prepared pair; ``fit_predict`` fits one combination and
-    returns validation predictions.
+    returns the prepared pair; ``fit_predict(train, valid, combos, fold)``
+    fits the combinations of one group (one by default) and returns their
+    validation predictions in order.
     """
     prepared = []
     for f in range(folds):
@@ -189,14 +209,17 @@ def cross_validate(frame: DataFrame, folds: int, prepare: Callable[[DataFrame, D
         ptr, pva = prepare(tr, va)
         prepared.append((persisted(ptr), persisted(pva)))
 
+    groups = group_params(params) if group_params else [[i] for i in range(len(params))]
+
     def run(job):
-        i, f = job
+        idx, f = job
         ptr, pva = prepared[f]
-        return i, f, recall_of(fit_predict(ptr, pva, params[i]))
+        preds = fit_predict(ptr, pva, [params[i] for i in idx], f)
+        return [(i, f, recall_of(p)) for i, p in zip(idx, preds)]
 
-    jobs = [(i, f) for i in range(len(params)) for f in range(folds)]
+    jobs = [(g, f) for g in groups for f in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
+        results = [r for rs in pool.map(run, jobs) for r in rs]
     for ptr, pva in prepared:
         ptr.unpersist()
         pva.unpersist()
@@ -206,6 +229,14 @@ def cross_validate(frame: DataFrame, folds: int, prepare: Callable[[DataFrame, D
     return TuningResult(family, params, [float(np.mean(r)) for r in recalls])
 
 
+def boosted_groups(params: list[dict]) -> list[list[int]]:
+    """Group combinations that differ only in tree count: one fit serves them all."""
+    groups: dict[tuple, list[int]] = {}
+    for i, p in enumerate(params):
+        groups.setdefault((p["depth"], p["rate"], p["weight"]), []).append(i)
+    return list(groups.values())
+
+
 def scaler_prepare(cols: Sequence[str]):
     """Fold preparation: z-score with the fold's training statistics."""
     def prepare(tr: DataFrame, va: DataFrame):
