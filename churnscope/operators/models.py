@@ -42,6 +42,21 @@ BOOSTED_GRID = [
 
 # ---------------------------------------------------------------- preparation
 
+ROWS_PER_PARTITION = 500_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist a training frame with a partition count that follows its row count.
+
+    Iterative fits run one or more jobs per iteration over every partition;
+    a small frame spread over many partitions pays task overhead on each.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return persisted(sized)
+
 def scaled_vectors(df: DataFrame, cols: Sequence[str], stats: dict[str, tuple[float, float]],
                    out: str = "features") -> DataFrame:
     """z-score ``cols`` with fitted statistics and assemble them into one vector."""
@@ -207,7 +222,7 @@ def cross_validate(frame: DataFrame, folds: int, prepare: Callable[[DataFrame, D
         tr = frame.where(F.col(fold_col) != f)
         va = frame.where(F.col(fold_col) == f)
         ptr, pva = prepare(tr, va)
-        prepared.append((persisted(ptr), persisted(pva)))
+        prepared.append((right_sized(ptr), right_sized(pva)))
 
     groups = group_params(params) if group_params else [[i] for i in range(len(params))]
 

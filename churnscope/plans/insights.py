@@ -27,7 +27,8 @@ TOTAL_SQL = ("CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?([0-9]+(\\.[
 
 
 def _labelled(df: DataFrame) -> DataFrame:
-    return df.withColumn("label", C.churn_label()).where(F.col("label").isNotNull())
+    # The IN filter is the same condition as a non-null label, in a form the scan can push down.
+    return df.where(F.col("Churn").isin("Yes", "No")).withColumn("label", C.churn_label())
 
 
 def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -303,3 +304,29 @@ DASHBOARD_OVERVIEW_SQL = (
     + _corr_sql([("tenure", "tenure::DOUBLE"), ("MonthlyCharges", "MonthlyCharges"), ("total", "total")],
                 "base", lambda a, b: f"'correlation' AS section, '{a}|{b}' AS name") + ")"
 )
+
+
+def churn_rate_by_service_count(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate by the number of internet add-on services a customer has (0-6).
+
+    Customers with more add-ons are usually more tied in; this breakdown
+    shows how churn falls with each extra service.
+    """
+    df = _labelled(T.accounts(spark, base))
+    services = None
+    for a in spec.ADDON_COLUMNS:
+        flag = C.yes_flag(a)
+        services = flag if services is None else services + flag
+    return (df.withColumn("services", services.cast("int"))
+            .groupBy("services")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("label").cast("long").alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("customers")))
+
+
+CHURN_RATE_BY_SERVICE_COUNT_SQL = (
+    "SELECT (" + " + ".join(f"CASE WHEN {a} = 'Yes' THEN 1 ELSE 0 END" for a in spec.ADDON_COLUMNS)
+    + ")::INTEGER AS services, count(*)::BIGINT AS customers, "
+    "count(*) FILTER (WHERE Churn = 'Yes')::BIGINT AS churned, "
+    "count(*) FILTER (WHERE Churn = 'Yes')::DOUBLE / count(*) AS churn_rate "
+    "FROM subscriber_accounts WHERE Churn IN ('Yes', 'No') GROUP BY 1"
+)

@@ -15,9 +15,10 @@ from churnscope.sources.bundle import Bundle
 
 
 def trained_bundle(spark: SparkSession, base: str) -> str:
-    """Train the deployed model on the customer table and save its bundle; returns the folder."""
-    from churnscope.plans.training import save_bundle
-    return save_bundle(spark, base, f"{work_dir(spark, 'bundle')}")
+    """Folder of the deployed bundle trained on the customer table (trained once per table version)."""
+    from churnscope.plans.training import boosted_state, deployed_bundle_path
+    boosted_state(spark, base)
+    return deployed_bundle_path(spark, base)
 
 
 def score_requests(spark: SparkSession, requests: DataFrame, locale_values: DataFrame,

@@ -24,6 +24,8 @@ from churnscope.operators import sampling as S
 from churnscope.operators.segments import assemble, persisted
 from churnscope.plans.segments import Segmentation, segmentation
 from churnscope.session import checkpoint_root, work_dir
+from churnscope.sources import registry
+from churnscope.sources.bundle import Bundle
 
 log = logging.getLogger(__name__)
 _CACHE: dict = {}
@@ -53,6 +55,23 @@ def _memo(spark: SparkSession, base: str, name: str, build):
     return _CACHE[key]
 
 
+ACCOUNT_TABLES = ("subscriber_accounts", "feature_manifest")
+
+
+def _tuned(spark: SparkSession, base: str, family: str, build) -> MD.TuningResult:
+    """Tuning result of ``family``: from this process, the registry, or a fresh run saved to it."""
+    def load_or_build():
+        path = registry.entry_path(spark, base, ACCOUNT_TABLES, f"tuning/{family}")
+        if registry.exists(spark, path):
+            d = registry.load_json(spark, path)
+            return MD.TuningResult(d["family"], d["params"], d["mean_recall"])
+        res = build()
+        registry.save_json(spark, path, {"family": res.family, "params": res.params,
+                                         "mean_recall": res.mean_recall})
+        return res
+    return _memo(spark, base, f"tune_{family}", load_or_build)
+
+
 def model_frame(spark: SparkSession, base: str) -> ModelFrame:
     def build():
         seg = segmentation(spark, base)
@@ -85,7 +104,7 @@ def tune_logistic(spark: SparkSession, base: str) -> MD.TuningResult:
             return [MD.fit_logistic(tr, p["C"]).transform(va) for p in ps]
         return MD.cross_validate(mf.train, spec.N_FOLDS, MD.scaler_prepare(mf.columns), fp,
                                  [{"C": c} for c in MD.C_GRID], "logreg")
-    return _memo(spark, base, "tune_logreg", build)
+    return _tuned(spark, base, "logreg", build)
 
 
 def logistic_predictions(spark: SparkSession, base: str, c: float | None = None) -> DataFrame:
@@ -95,7 +114,7 @@ def logistic_predictions(spark: SparkSession, base: str, c: float | None = None)
         c = res.best["C"]
         _report(spark, "logistic_regression", {"C": c, "mean_recall": res.mean_recall[res.best_index]})
     stats = FE.fit_standardizer(mf.train, mf.columns)
-    model = MD.fit_logistic(_scaled(mf, mf.train, stats), c)
+    model = MD.fit_logistic(MD.right_sized(_scaled(mf, mf.train, stats)), c)
     pred = MD.probability_of_churn(model.transform(_scaled(mf, mf.test, stats)))
     return pred.select(spec.KEY, "label", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("prediction"),
                        "score")
@@ -116,7 +135,7 @@ def tune_linear_svm(spark: SparkSession, base: str) -> MD.TuningResult:
             return [MD.fit_linear_svm(tr, p["C"]).transform(va) for p in ps]
         return MD.cross_validate(mf.train, spec.N_FOLDS, MD.scaler_prepare(mf.columns), fp,
                                  [{"C": c} for c in MD.C_GRID], "svm")
-    return _memo(spark, base, "tune_svm", build)
+    return _tuned(spark, base, "svm", build)
 
 
 def linear_svm_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -125,7 +144,7 @@ def linear_svm_predictions(spark: SparkSession, base: str) -> DataFrame:
     c = res.best["C"]
     _report(spark, "linear_svm", {"C": c, "mean_recall": res.mean_recall[res.best_index]})
     stats = FE.fit_standardizer(mf.train, mf.columns)
-    model = MD.fit_linear_svm(_scaled(mf, mf.train, stats), c)
+    model = MD.fit_linear_svm(MD.right_sized(_scaled(mf, mf.train, stats)), c)
     pred = MD.margin_of(model.transform(_scaled(mf, mf.test, stats)))
     return pred.select(spec.KEY, "label", F.when(F.col("margin") > 0, 1).otherwise(0).alias("prediction"),
                        "margin")
@@ -161,7 +180,7 @@ def tune_rbf_svm(spark: SparkSession, base: str) -> MD.TuningResult:
             return out
         return MD.cross_validate(mf.train, spec.N_FOLDS, MD.scaler_prepare(mf.columns), fp,
                                  [{"C": c} for c in MD.C_GRID], "svm_rbf")
-    return _memo(spark, base, "tune_rbf", build)
+    return _tuned(spark, base, "svm_rbf", build)
 
 
 def rbf_state(spark: SparkSession, base: str):
@@ -171,7 +190,7 @@ def rbf_state(spark: SparkSession, base: str):
         c = res.best["C"]
         _report(spark, "rbf_svm", {"C": c, "mean_recall": res.mean_recall[res.best_index]})
         stats = FE.fit_standardizer(mf.train, mf.columns)
-        model, fmap = _rbf_fit(persisted(_scaled(mf, mf.train, stats)), c, len(mf.columns))
+        model, fmap = _rbf_fit(MD.right_sized(_scaled(mf, mf.train, stats)), c, len(mf.columns))
         return c, stats, model, fmap
     return _memo(spark, base, "rbf_state", build)
 
@@ -207,7 +226,7 @@ def out_of_fold_margins(spark: SparkSession, base: str, c: float) -> DataFrame:
             tr = mf.train.where(F.col("fold") != f)
             va = mf.train.where(F.col("fold") == f)
             fstats = FE.fit_standardizer(tr, mf.columns)
-            fm, fmp = _rbf_fit(persisted(_scaled(mf, tr, fstats)), c, d)
+            fm, fmp = _rbf_fit(MD.right_sized(_scaled(mf, tr, fstats)), c, d)
             _CACHE[key] = MD.rbf_margins(fm, fmp, _scaled(mf, va, fstats)).select("label", "margin") \
                 .checkpoint(eager=True)
         part = _CACHE[key]
@@ -237,7 +256,7 @@ def tune_boosted(spark: SparkSession, base: str, grid=None) -> MD.TuningResult:
                     .withColumn("prediction", F.when(F.col("score") >= 0.5, 1.0).otherwise(0.0)) for p in ps]
         return MD.cross_validate(mf.train, spec.N_FOLDS, _balanced_prepare(mf.columns), fp, grid, "boosted",
                                  parallelism=8, group_params=MD.boosted_groups)
-    return _memo(spark, base, "tune_boosted", build)
+    return _tuned(spark, base, "boosted", build)
 
 
 def balanced_train(spark: SparkSession, base: str):
@@ -245,17 +264,31 @@ def balanced_train(spark: SparkSession, base: str):
         mf = model_frame(spark, base)
         stats = FE.fit_standardizer(mf.train, mf.columns)
         bal = S.smote(FE.standardize(mf.train, stats), mf.columns, sort_feature=SMOTE_SORT)
-        return stats, persisted(assemble(bal, mf.columns, "features").checkpoint(eager=True))
+        return stats, MD.right_sized(assemble(bal, mf.columns, "features").checkpoint(eager=True))
     return _memo(spark, base, "balanced_train", build)
 
 
+def deployed_bundle_path(spark: SparkSession, base: str) -> str:
+    """Registry folder of the deployed bundle for the tables under ``base``."""
+    return registry.entry_path(spark, base, ACCOUNT_TABLES, "bundle")
+
+
 def boosted_state(spark: SparkSession, base: str):
+    """Chosen parameters, classifier scaler and fitted deployed model (trained once per table version)."""
     def build():
+        path = deployed_bundle_path(spark, base)
+        if registry.exists(spark, path):
+            b = Bundle.load(spark, path)
+            return b.params, b.classifier_scaler, b.model
+        mf = model_frame(spark, base)
         res = tune_boosted(spark, base)
         p = res.best
         _report(spark, "boosted_trees", {**p, "mean_recall": res.mean_recall[res.best_index]})
         stats, bal = balanced_train(spark, base)
         model = MD.fit_boosted(bal, p["trees"], p["depth"], p["rate"], p["weight"])
+        Bundle(segment_scaler=mf.seg.scaler, centers=mf.seg.centers().tolist(),
+               segment_columns=mf.seg.segment_columns, classifier_columns=mf.columns,
+               classifier_scaler=stats, model=model, params=p).save(spark, path)
         return p, stats, model
     return _memo(spark, base, "boosted_state", build)
 
@@ -269,7 +302,6 @@ def boosted_trees_fit(spark: SparkSession, base: str) -> DataFrame:
     """The deployed model: boosted trees on SMOTE-balanced rows, tuned for recall; hold-out scores."""
     mf = model_frame(spark, base)
     _, stats, model = boosted_state(spark, base)
-    save_bundle(spark, base, work_dir(spark, "bundle"))
     return _scored(model.transform(_scaled(mf, mf.test, stats)))
 
 
@@ -324,7 +356,6 @@ def segment_rule_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def save_bundle(spark: SparkSession, base: str, path: str) -> str:
     """Save scalers, segments, the deployed model and the manifest as one bundle folder."""
-    from churnscope.sources.bundle import Bundle
     mf = model_frame(spark, base)
     params, stats, model = boosted_state(spark, base)
     Bundle(segment_scaler=mf.seg.scaler, centers=mf.seg.centers().tolist(),
@@ -360,7 +391,7 @@ def dashboard_performance(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression and SVM at C = 10 on the standard split, with hold-out quality and curve areas."""
     mf = model_frame(spark, base)
     stats = FE.fit_standardizer(mf.train, mf.columns)
-    tr = persisted(_scaled(mf, mf.train, stats))
+    tr = MD.right_sized(_scaled(mf, mf.train, stats))
     te = _scaled(mf, mf.test, stats)
     lr = MD.probability_of_churn(MD.fit_logistic(tr, 10.0).transform(te)).select(
         F.lit("logreg").alias("model"), spec.KEY, "label", "score")
@@ -374,3 +405,33 @@ def dashboard_performance(spark: SparkSession, base: str) -> DataFrame:
     counts = M.confusion_counts(preds)
     return (M.binary_metrics(counts).join(M.roc_auc(preds), "model").join(M.average_precision(preds), "model")
             .select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "average_precision"))
+
+
+def decision_grid(spark: SparkSession, base: str, size: int = 300, pad: float = 0.5) -> DataFrame:
+    """Decision regions of a radial-kernel SVM (C = 1) over the first two principal components.
+
+    Components are fitted on the scaled training rows; the grid spans the
+    training projections padded by ``pad`` and is generated by Spark
+    (``size`` x ``size`` points), then scored by the fitted model.
+    """
+    from churnscope.operators import segments as SG
+    mf = model_frame(spark, base)
+    stats = FE.fit_standardizer(mf.train, mf.columns)
+    train = FE.standardize(mf.train, stats)
+    cov, mu, _ = SG.covariance(train, mf.columns)
+    comps, _ = SG.principal_components(cov, 2)
+    proj = MD.right_sized(assemble(SG.project(train, mf.columns, comps, mu), ["pc1", "pc2"], "features")
+                          .select("features", "label", "pc1", "pc2"))
+    model, fmap = _rbf_fit(proj, 1.0, 2)
+    b = proj.agg(F.min("pc1").alias("x0"), F.max("pc1").alias("x1"),
+                 F.min("pc2").alias("y0"), F.max("pc2").alias("y1")).first()
+    x0, x1, y0, y1 = b["x0"] - pad, b["x1"] + pad, b["y0"] - pad, b["y1"] + pad
+    step_x, step_y = (x1 - x0) / (size - 1), (y1 - y0) / (size - 1)
+    grid = (spark.range(size * size)
+            .select((F.col("id") / size).cast("int").alias("_i"), (F.col("id") % size).cast("int").alias("_j"))
+            .select((F.col("_i") + 1).alias("gx"), (F.col("_j") + 1).alias("gy"),
+                    (F.lit(x0) + F.col("_i") * F.lit(step_x)).alias("x"),
+                    (F.lit(y0) + F.col("_j") * F.lit(step_y)).alias("y")))
+    scored = MD.rbf_margins(model, fmap, assemble(grid, ["x", "y"], "features"))
+    return scored.select(F.col("gx").cast("int"), F.col("gy").cast("int"), "x", "y",
+                         F.when(F.col("margin") > 0, 1).otherwise(0).alias("prediction"))

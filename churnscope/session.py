@@ -63,8 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; iterative jobs need a shared "
                 "folder to cut lineage and to keep their outputs"
             )
-        path = tempfile.mkdtemp(prefix="churnscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        # A local session without the setting shares one folder per machine user.
+        path = os.path.join(tempfile.gettempdir(), "churnscope-local-checkpoints")
+        os.makedirs(path, exist_ok=True)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
