@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import safe_ratio
+from churnscope.operators.joins import checked_small
 
 
 def _pairs(dims: Sequence[str], as_text: bool = True) -> Column:
@@ -80,8 +81,8 @@ def box_stats(df: DataFrame, measures: Sequence[str], group: str, k: float = 1.5
     """Quartiles, fences, whiskers and outlier counts per (measure, group).
 
     Quartiles interpolate linearly; whiskers are the furthest values inside
-    the fences.  The per-group quartiles (a few rows) are broadcast back for
-    the second pass.
+    the fences.  The per-group quartiles (a few rows, size-checked) are
+    broadcast back for the second pass.
     """
     long = _measures_long(df, measures, group)
     q = (long.groupBy("measure", group)
@@ -92,8 +93,9 @@ def box_stats(df: DataFrame, measures: Sequence[str], group: str, k: float = 1.5
     q = q.withColumn("_lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    # One row per measure and group value: a bounded broadcast.
-    stats = (long.join(F.broadcast(q.select("measure", group, "_lo", "_hi")), ["measure", group])
+    # One row per measure and group value, broadcast after a size check.
+    q = checked_small(q)
+    stats = (long.join(q.select("measure", group, "_lo", "_hi"), ["measure", group])
              .groupBy("measure", group)
              .agg(F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
                   F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
@@ -125,8 +127,9 @@ def histogram(df: DataFrame, measures: Sequence[str], group: str, bins: int = 30
     b = (F.when((F.col("_g") > 1) & (F.col("v") < edge(F.col("_g") - 1)), F.col("_g") - 1)
          .when((F.col("_g") < bins) & (F.col("v") >= edge(F.col("_g"))), F.col("_g") + 1)
          .otherwise(F.col("_g")))
-    # One row per measure and group value: a bounded broadcast.
-    counted = (long.join(F.broadcast(rng), ["measure", group])
+    # One row per measure and group value, broadcast after a size check.
+    rng = checked_small(rng)
+    counted = (long.join(rng, ["measure", group])
                .withColumn("_g", guess).withColumn("bin", b)
                .groupBy("measure", group, "bin").agg(F.count(F.lit(1)).alias("rows")))
     grid = rng.select("measure", group, "lo", "hi",
@@ -156,8 +159,8 @@ def kernel_density(df: DataFrame, measures: Sequence[str], group: str,
     distinct = long.groupBy("measure", group, "v").agg(F.count(F.lit(1)).alias("_c"))
     x = F.col("_lo") + (F.col("point") - 1).cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     z = (F.col("x") - F.col("v")) / F.col("_h")
-    # One parameter row per measure and group value: a bounded broadcast.
-    contrib = (distinct.join(F.broadcast(params), ["measure", group])
+    # One parameter row per measure and group value, broadcast after a size check.
+    contrib = (distinct.join(checked_small(params), ["measure", group])
                .select("measure", group, "v", "_c", "_n", "_h",
                        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"), "_lo", "_hi")
                .withColumn("x", x)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnscope import spec
 from churnscope.functions import columns as C
+from churnscope.operators.joins import checked_small
 from churnscope.operators.ordering import running_sums
 
 # Feature columns in classifier order without Cluster (24), their names made column-safe.
@@ -131,7 +132,8 @@ def target_encode_loo(train: DataFrame, category: str, label: str = "label") ->
     """
     groups = (train.groupBy(category).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
               .withColumnRenamed(category, "_cat"))
-    joined = train.join(groups, train[category].eqNullSafe(F.col("_cat")), "left").drop("_cat")
+    # One row per category, broadcast after a size check so no category lands in one task.
+    joined = train.join(checked_small(groups), train[category].eqNullSafe(F.col("_cat")), "left").drop("_cat")
     glob = train.agg(F.avg(F.col(label).cast("double")).alias("_g"))
     g = glob.first()["_g"]
     enc = F.when(F.col("_n") > 1, (F.col("_s") - F.col(label)) / (F.col("_n") - 1)).otherwise(F.lit(g))
@@ -147,11 +149,9 @@ def fit_target_encoding(train: DataFrame, category: str, label: str = "label"):
 
 
 def apply_target_encoding(rows: DataFrame, means: DataFrame, global_mean: float,
-                          category: str, broadcast_limit: int = 100_000) -> DataFrame:
+                          category: str) -> DataFrame:
     """Training mean of the row's category, or the global mean when null or unseen."""
-    n = means.count()
-    right = F.broadcast(means) if n <= broadcast_limit else means
-    return (rows.join(right, category, "left")
+    return (rows.join(checked_small(means), category, "left")
             .withColumn("encoded", F.coalesce(F.col("_mean"), F.lit(global_mean)))
             .drop("_mean"))
 
@@ -175,7 +175,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], continuous: Seque
             cum = running_sums(counts, ["_k"], [F.asc(c)], ["_c"])
             bin_of = cum.select(F.col(c), F.floor(F.lit(float(bins)) * (F.col("cum__c") - F.col("_c"))
                                                  / F.lit(float(n_rows))).cast("double").alias("_b"))
-            part = (df.select(c, label).join(bin_of, c, "left")
+            # One row per distinct value (few for months), broadcast after a size check.
+            part = (df.select(c, label).join(checked_small(bin_of), c, "left")
                     .select(F.lit(c).alias("feature"), F.col("_b").alias("x"), F.col(label).alias("y")))
         else:
             part = df.select(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import risk_tier, safe_ratio
+from churnscope.operators.joins import checked_small
 from churnscope.operators.ordering import running_sums
 
 
@@ -110,9 +111,9 @@ def roc_curve(df: DataFrame, group: str = "model", label: str = "label",
               score: str = "score") -> DataFrame:
     """(fpr, tpr) per distinct threshold, descending, with the origin as point 0."""
     thr = threshold_counts(df, group, label, score)
-    totals = _class_totals(df, group, label, score).where((F.col("P") > 0) & (F.col("N") > 0))
-    # One totals row per model: a bounded broadcast.
-    pts = _numbered(thr, group).join(F.broadcast(totals), group)
+    totals = checked_small(_class_totals(df, group, label, score).where((F.col("P") > 0) & (F.col("N") > 0)))
+    # One totals row per model, broadcast after a size check.
+    pts = _numbered(thr, group).join(totals, group)
     curve = pts.select(group, F.col("point").cast("int"), "threshold",
                        (F.col("fp") / F.col("N")).alias("fpr"),
                        (F.col("tp") / F.col("P")).alias("tpr"))
@@ -145,13 +146,13 @@ def pr_curve(df: DataFrame, group: str = "model", label: str = "label",
              score: str = "score") -> DataFrame:
     """(precision, recall) per distinct threshold, plus the final (recall 0, precision 1) point."""
     thr = threshold_counts(df, group, label, score)
-    totals = _class_totals(df, group, label, score).where(F.col("P") > 0)
-    pts = _numbered(thr, group).join(F.broadcast(totals), group)
+    totals = checked_small(_class_totals(df, group, label, score).where(F.col("P") > 0))
+    pts = _numbered(thr, group).join(totals, group)
     curve = pts.select(group, F.col("point").cast("int"), "threshold",
                        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
                        (F.col("tp") / F.col("P")).alias("recall"))
     counts = thr.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
-    final = (counts.join(F.broadcast(totals), group)
+    final = (counts.join(totals, group)
              .select(group, (F.col("_k") + 1).cast("int").alias("point"),
                      F.lit(None).cast("double").alias("threshold"),
                      F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")))

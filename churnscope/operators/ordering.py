@@ -52,7 +52,8 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
         *group_cols, "_pid",
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
           for c in sum_cols])
-    # One offset row per range partition and group: bounded by the partition count.
+    # One offset row per (group, range partition): at most the partition count
+    # times the few groups this helper is meant for, so it is broadcast.
     joined = ranged.join(F.broadcast(offsets), [*group_cols, "_pid"], "inner")
     within = (Window.partitionBy(*group_cols, "_pid").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
