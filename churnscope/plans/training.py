@@ -346,9 +346,11 @@ def grid_search_recall(spark: SparkSession, base: str) -> DataFrame:
 def segment_rule_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Hold-out churn predicted by segment: the segment with the highest training churn rate churns."""
     mf = model_frame(spark, base)
-    rates = mf.train.groupBy("cluster").agg(F.avg(F.col("label").cast("double")).alias("r")).collect()
-    churning = min(rates, key=lambda r: (-r["r"], r["cluster"]))["cluster"] if rates else -1
-    return mf.test.select(spec.KEY, "label", "cluster",
+    rates = mf.train.groupBy(F.col("cluster").cast("int").alias("c")) \
+        .agg(F.avg(F.col("label").cast("double")).alias("r")).collect()
+    churning = min(rates, key=lambda r: (-r["r"], r["c"]))["c"] if rates else -1
+    # "Cluster" (the double feature) and "cluster" are one column to Spark's case-insensitive names.
+    return mf.test.select(spec.KEY, "label", F.col("cluster").cast("int").alias("cluster"),
                           F.when(F.col("cluster") == churning, 1).otherwise(0).alias("prediction"))
 
 
