@@ -8,8 +8,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope import spec
 
@@ -31,6 +32,21 @@ def parse_plain_decimal(c: str | Column, default: float = 0.0) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.cast("double")).otherwise(F.lit(default))
 
 
+def coerce_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every column (or ``columns``) read as a number: numbers keep their value,
+    text is parsed as a plain decimal, and anything else (nulls included) is 0."""
+    cols = list(columns) if columns is not None else df.columns
+    out = {}
+    for c in cols:
+        dt = df.schema[c].dataType
+        if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                           T.DecimalType)):
+            out[c] = F.coalesce(F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(0.0)), F.lit(0.0))
+        else:
+            out[c] = parse_plain_decimal(F.col(f"`{c}`").cast("string"))
+    return df.withColumns(out)
+
+
 def coded(c: str | Column, mapping: dict[str, int]) -> Column:
     """Exact-match lookup of a text value; anything else (null included) is null."""
     expr = None

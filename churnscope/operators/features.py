@@ -162,31 +162,28 @@ def mutual_information(df: DataFrame, features: Sequence[str], continuous: Seque
                        label: str = "label", bins: int = 10) -> DataFrame:
     """Plug-in mutual information (nats) of each feature with the label.
 
-    Continuous features are cut into ``bins`` equal-count bins by rank
-    (equal values share the lowest rank); the others use their values.  The
-    rank of a value is the number of smaller values, computed from per-value
-    counts so that no row-level global sort is needed.
+    All features are unpivoted into one (feature, value, label) frame.
+    Continuous features are cut into ``bins`` equal-count bins by rank (equal
+    values share the lowest rank): per-value counts get one range-partitioned
+    running total, so no row-level global sort is needed, and the value-to-bin
+    map is joined back once.  The other features use their values.
     """
     n_rows = df.count()
-    long_parts = []
-    for c in features:
-        if c in continuous:
-            counts = df.groupBy(c).agg(F.count(F.lit(1)).cast("long").alias("_c")).withColumn("_k", F.lit(0))
-            cum = running_sums(counts, ["_k"], [F.asc(c)], ["_c"])
-            bin_of = cum.select(F.col(c), F.floor(F.lit(float(bins)) * (F.col("cum__c") - F.col("_c"))
-                                                 / F.lit(float(n_rows))).cast("double").alias("_b"))
-            # One row per distinct value (few for months), broadcast after a size check.
-            part = (df.select(c, label).join(checked_small(bin_of), c, "left")
-                    .select(F.lit(c).alias("feature"), F.col("_b").alias("x"), F.col(label).alias("y")))
-        else:
-            part = df.select(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"),
-                             F.col(label).alias("y"))
-        long_parts.append(part)
-    long = long_parts[0]
-    for p in long_parts[1:]:
-        long = long.unionByName(p)
+    long = df.select(F.col(label).alias("y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features]))
+        .alias("_f")).select("_f.feature", "_f.x", "y")
+    cont = list(continuous)
+    if cont:
+        counts = (long.where(F.col("feature").isin(*cont))
+                  .groupBy("feature", "x").agg(F.count(F.lit(1)).cast("long").alias("_c")))
+        cum = running_sums(counts, ["feature"], [F.asc("x")], ["_c"])
+        bin_of = cum.select("feature", "x", F.floor(F.lit(float(bins)) * (F.col("cum__c") - F.col("_c"))
+                                                    / F.lit(float(n_rows))).cast("double").alias("_b"))
+        # One row per distinct value of a continuous feature, broadcast after a size check.
+        long = (long.join(checked_small(bin_of), ["feature", "x"], "left")
+                .select("feature", F.coalesce(F.col("_b"), F.col("x")).alias("x"), "y"))
     joint = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
-    # Marginals are small aggregated tables (one row per feature value).
+    # Marginals are small aggregated tables (one row per feature value or label).
     px = joint.groupBy("feature", "x").agg(F.sum("nxy").alias("nx"))
     py = joint.groupBy("feature", "y").agg(F.sum("nxy").alias("ny"))
     tot = joint.groupBy("feature").agg(F.sum("nxy").alias("n"))

@@ -43,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name a shared folder; a local session
-    without one gets a fresh private folder, as tests do.
+    without one uses a fixed folder under the machine's temp directory.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)

@@ -186,3 +186,18 @@ def test_histogram_edges(spark):
     one = spark.createDataFrame([(4.0, "x")], "v double, g string")
     h1 = explore.histogram(one, ["v"], "g", bins=30).collect()
     assert min(r.lower for r in h1) == 3.5 and max(r.upper for r in h1) == 4.5
+
+
+def test_number_formats_match_python(spark):
+    vals = [(12345, 0.25614, 31.85, 71.045), (7, 0.125, 0.05, 1234.5)]
+    df = spark.createDataFrame(vals, "c long, r double, t double, m double")
+    got = df.select(C.format_count("c"), C.format_percent("r"), C.format_months("t"), C.format_dollars("m")).collect()
+    for (c, r, t, m), row in zip(vals, got):
+        assert tuple(row) == (f"{c:,}", f"{r * 100:,.2f}%", f"{t:,.1f} mo", f"${m:,.2f}")
+
+
+def test_coerce_numeric(spark):
+    df = spark.createDataFrame([("Yes", "12.5", 3, float("nan")), (None, " 7 ", None, 2.0)],
+                               "a string, b string, c int, d double")
+    got = [tuple(r) for r in C.coerce_numeric(df).collect()]
+    assert got == [(0.0, 12.5, 3.0, 0.0), (0.0, 7.0, 0.0, 2.0)]
