@@ -63,26 +63,27 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_accounts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read the raw customer export from Parquet or a headed CSV.
+    """Read the raw customer export from Parquet or a headed CSV, bound by column name.
 
-    CSV is read with the declared schema bound by header name
-    (``enforceSchema`` off), every value kept as text where the export
-    holds text.  A missing path raises ``FileNotFoundError``.
+    A CSV is read as text with its header naming the columns, whatever their
+    order; each declared column is then taken by name and cast to its
+    declared type (unparsable numbers become null, to be caught by
+    validation).  A missing path raises ``FileNotFoundError`` and a missing
+    column ``ValueError``.
     """
     if not _path_exists(spark, path):
         raise FileNotFoundError(f"customer export not found: {path}")
     fmt = fmt or ("csv" if path.lower().endswith((".csv", ".csv.gz", ".txt")) else "parquet")
     if fmt == "csv":
-        df = (spark.read.option("header", "true")
-              .option("enforceSchema", "false")
-              .option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .schema(ACCOUNTS_SCHEMA)
+        df = (spark.read.option("header", "true").option("inferSchema", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .csv(path))
     else:
         df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast(ACCOUNTS_SCHEMA[c].dataType).alias(c)
+    missing = [c for c in spec.ACCOUNT_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"customer export at {path} lacks columns: {', '.join(missing)}")
+    return df.select(*[F.col(c).try_cast(ACCOUNTS_SCHEMA[c].dataType).alias(c)
                        for c in spec.ACCOUNT_COLUMNS])
 
 
