@@ -141,6 +141,22 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int, sort_fe
     return found
 
 
+def _with_principal_projection(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, str]:
+    """Add the rows' projection on their first principal direction as ``_proj``.
+
+    Any unit direction bounds distances from below, and the direction of
+    largest spread separates rows best, so the neighbour bands stay narrow.
+    """
+    from churnscope.operators.segments import covariance, principal_components
+    cov, _, _ = covariance(rows, features)
+    comps, _ = principal_components(cov, 1)
+    proj = None
+    for c, w in zip(features, comps[:, 0]):
+        term = F.col(c) * F.lit(float(w))
+        proj = term if proj is None else proj + term
+    return rows.withColumn("_proj", proj), "_proj"
+
+
 def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: int = 5,
           key: str = spec.KEY, sort_feature: str | None = None, seed: str = "smote") -> DataFrame:
     """Add synthetic minority rows until both classes have the majority's count.
@@ -149,7 +165,9 @@ def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: in
     nearest minority neighbours y and one u in [0, 1) shared by all columns.
     Base rows are used round-robin; neighbour and u are drawn from seeded
     hashes of the synthetic row number, so the draw is reproducible.  All
-    train rows are kept with ``is_synthetic`` false.
+    train rows are kept with ``is_synthetic`` false.  Neighbour search ranks
+    rows along ``sort_feature``, or along their first principal direction
+    when none is given.
     """
     spark = train.sparkSession
     counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -163,8 +181,9 @@ def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: in
     need = majority_n - m
     if m < 2:
         return base
-    sort_feature = sort_feature or features[0]
     minority_rows = base.where(F.col(label) == minority).drop("is_synthetic")
+    if sort_feature is None:
+        minority_rows, sort_feature = _with_principal_projection(minority_rows, features)
     ids = global_rank(minority_rows.withColumn("_tb", F.xxhash64(*[F.col(c) for c in minority_rows.columns])),
                       [], [F.asc(key), F.asc("_tb")], rank_col="_id").drop("_tb").checkpoint(eager=True)
     nbrs = nearest_neighbours(ids, features, k, sort_feature)

@@ -100,7 +100,7 @@ def target_encode_apply(spark: SparkSession, base: str) -> DataFrame:
 def smote_balance(spark: SparkSession, base: str) -> DataFrame:
     """Training rows plus synthetic minority rows up to the majority class count."""
     train = split_features(spark, base).where(F.col("split") == "train")
-    out = S.smote(train, FE.BASE_FEATURES, sort_feature="TotalCharges")
+    out = S.smote(train, FE.BASE_FEATURES)
     return out.select(spec.KEY, "is_synthetic", "label", *FE.BASE_FEATURES)
 
 

@@ -30,7 +30,8 @@ from churnscope.sources.bundle import Bundle
 log = logging.getLogger(__name__)
 _CACHE: dict = {}
 
-SMOTE_SORT = "TotalCharges"
+# Neighbour search for SMOTE ranks rows along their first principal direction.
+SMOTE_SORT = None
 
 
 @dataclass

@@ -143,6 +143,10 @@ def test_smote_counts_and_interpolation(spark):
     again = S.smote(df, ["a", "b"], sort_feature="a").where("is_synthetic")
     assert sorted((round(r.a, 9), round(r.b, 9)) for r in again.collect()) == \
         sorted((round(r.a, 9), round(r.b, 9)) for r in syn)
+    # Ranking along the principal direction finds the same exact neighbours.
+    by_pca = S.smote(df, ["a", "b"]).where("is_synthetic")
+    assert sorted((round(r.a, 9), round(r.b, 9)) for r in by_pca.collect()) == \
+        sorted((round(r.a, 9), round(r.b, 9)) for r in syn)
 
 
 def test_curves_small(spark):
