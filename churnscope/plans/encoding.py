@@ -7,7 +7,6 @@ state the results over a view named ``subscriber_accounts``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope import spec
 from churnscope.functions import columns as C

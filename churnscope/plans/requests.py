@@ -7,7 +7,6 @@ and ``locale_values``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope import spec
 from churnscope.operators import requests as R

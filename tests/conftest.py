@@ -1,9 +1,7 @@
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from datetime import date, datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,33 +32,3 @@ def spark():
     yield s
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        r = round(v, 6)
-        return 0.0 if r == 0 else r
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    if isinstance(v, bool):
-        return int(v)
-    return v
-
-
-def normalized_rows(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
-
-
-def duck_rows(sql: str, base: str, tables=("subscriber_accounts", "scoring_requests", "churn_predictions",
-                                           "feature_manifest", "locale_values")):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    res = con.execute(sql)
-    cols = [d[0] for d in res.description]
-    return cols, res.fetchall()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import features as FE
 from churnscope.plans import audit, encoding, sampling, segments
-from conftest import duck_rows, sf_dir
+from conftest import sf_dir
+from sqlcheck import duck_rows
 
 BASE = sf_dir("0.01")
 
