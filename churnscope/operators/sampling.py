@@ -175,6 +175,9 @@ def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: in
                         *[F.col(c).cast("double").alias(c) for c in features])
     if len(counts) < 2 or len(set(counts.values())) == 1:
         return base
+    # Materialised once: it is read twice (minority rows and the final union), and
+    # the plans built on it stay small enough for the optimizer.
+    base = base.checkpoint(eager=True)
     minority = min(counts, key=lambda c: (counts[c], c))
     majority_n = max(counts.values())
     m = counts[minority]
@@ -193,11 +196,15 @@ def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: in
              .join(nbr_count, "_id")
              .withColumn("_pos", F.pmod(F.xxhash64(F.lit(seed), F.col("_j")), F.col("_kn")).cast("int"))
              .withColumn("_u", unit_uniform("_j", salt=seed)))
-    xs = ids.select("_id", *[F.col(c).alias(f"_x_{c}") for c in features])
-    ys = ids.select(F.col("_id").alias("_nbr"), *[F.col(c).alias(f"_y_{c}") for c in features])
-    synth = (draws.join(nbrs, ["_id", "_pos"]).join(xs, "_id").join(ys, "_nbr")
-             .select(F.lit(None).cast("string").alias(key), F.lit(True).alias("is_synthetic"),
-                     F.lit(minority).cast("int").alias(label),
-                     *[(F.col(f"_x_{c}") + F.col("_u") * (F.col(f"_y_{c}") - F.col(f"_x_{c}"))).alias(c)
-                       for c in features]))
+    # Each row's features travel as one array through the joins, and the joined
+    # pairs are materialised before interpolating: wide lists of renamed columns
+    # would make the optimizer's constraint inference blow up.
+    xs = ids.select("_id", F.array(*[F.col(c) for c in features]).alias("_x"))
+    ys = ids.select(F.col("_id").alias("_nbr"), F.array(*[F.col(c) for c in features]).alias("_y"))
+    pairs = (draws.join(nbrs, ["_id", "_pos"]).join(xs, "_id").join(ys, "_nbr")
+             .select("_u", "_x", "_y").checkpoint(eager=True))
+    synth = pairs.select(F.lit(None).cast("string").alias(key), F.lit(True).alias("is_synthetic"),
+                         F.lit(minority).cast("int").alias(label),
+                         *[(F.col("_x")[i] + F.col("_u") * (F.col("_y")[i] - F.col("_x")[i])).alias(c)
+                           for i, c in enumerate(features)])
     return base.unionByName(synth)
