@@ -1,4 +1,4 @@
-"""Exploration operators: the tables behind the dashboard and notebook charts.
+"""Exploration operators: the tables behind dashboard charts.
 
 Breakdowns over several dimensions unpivot each row into (dimension, value)
 pairs and aggregate once, so one scan and one shuffle serve every dimension.

@@ -1,4 +1,4 @@
-"""Dashboard and notebook breakdowns of the customer table.
+"""Dashboard breakdowns of the customer table.
 
 Each job reads the raw customer export under ``base`` and returns the table
 behind one chart or KPI panel.  The ``*_SQL`` constants state the same result
