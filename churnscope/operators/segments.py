@@ -27,12 +27,16 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
 
 
 def fit_kmeans(vectors: DataFrame, k: int, starts: int = 10, max_iter: int = 300,
-               seed: int = 42, parallelism: int = 4) -> KMeansModel:
+               seed: int = 42, parallelism: int | None = None) -> KMeansModel:
     """Best of ``starts`` k-means fits by inertia (ties to the earliest start).
 
     ``tol`` is 0, so each fit stops only at a fixed point (every centroid the
-    mean of its members) or at ``max_iter``.
+    mean of its members) or at ``max_iter``.  The starts run as concurrent
+    Spark jobs (all of them by default): each Lloyd step is a small job, so
+    overlapping them keeps the cores busy.
     """
+    parallelism = parallelism or min(starts, 16)
+
     def one(i: int):
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||",
                     featuresCol="features", predictionCol="prediction")
