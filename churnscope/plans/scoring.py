@@ -66,6 +66,25 @@ def model_bundle_roundtrip(spark: SparkSession, base: str) -> DataFrame:
                         & F.col("probability_before").eqNullSafe(F.col("probability_after"))))
 
 
+def score_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of submission: requests scored, mean churn probability and risk-tier shares.
+
+    Watches the deployed model: a shift in the daily mean probability or in
+    the share of High-risk requests is the first sign of drift in the form
+    traffic or in the model.
+    """
+    bundle = Bundle.load(spark, trained_bundle(spark, base))
+    prepared = R.prepared_requests(T.requests(spark, base), T.locale_values(spark, base))
+    scored = score_prepared(prepared, bundle, keep=["submitted_at"]).where(F.col("probability").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("submitted_at")) / 86400).cast("int"))
+    return (scored.groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("scored"),
+                 F.avg("probability").alias("mean_probability"),
+                 F.avg((F.col("risk_tier") == "High").cast("double")).alias("high_share"),
+                 F.avg((F.col("risk_tier") == "Medium").cast("double")).alias("medium_share"),
+                 F.avg((F.col("risk_tier") == "Low").cast("double")).alias("low_share")))
+
+
 # ---------------------------------------------------------------- ingestion
 
 def account_violations(df: DataFrame) -> F.Column:
