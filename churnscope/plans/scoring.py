@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from churnscope import spec
 from churnscope.functions import columns as C
 from churnscope.operators import requests as R
-from churnscope.operators.scoring import SCORED_COLUMNS, score_prepared
+from churnscope.operators import features as FE
+from churnscope.operators.scoring import SCORED_COLUMNS, score_features, score_prepared
 from churnscope.session import work_dir
 from churnscope.sources import tables as T
 from churnscope.sources.bundle import Bundle
@@ -85,6 +86,33 @@ def score_drift(spark: SparkSession, base: str) -> DataFrame:
                  F.avg((F.col("risk_tier") == "Low").cast("double")).alias("low_share")))
 
 
+def scored_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct customer row scored by the deployed bundle: segment, churn probability, risk tier."""
+    bundle = Bundle.load(spark, trained_bundle(spark, base))
+    rows = FE.distinct_accounts(T.accounts(spark, base))
+    return score_features(rows, FE.feature_expressions(), bundle).select(
+        spec.KEY, "Contract", "Churn", "cluster", "segment", "probability", "risk_tier")
+
+
+def score_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Segment, churn probability and risk tier of every customer on the customer table."""
+    return scored_customers(spark, base)
+
+
+def retention_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Customers per segment, contract type and risk tier, with how many of them have churned.
+
+    Sizes retention offers: the High tier of the segment with the most churn
+    and month-to-month contracts is the first target list.
+    """
+    scored = scored_customers(spark, base)
+    return (scored.where(F.col("Contract").isNotNull())
+            .groupBy("cluster", "segment", "Contract", "risk_tier")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("Churn") == "Yes").alias("churned"),
+                 F.avg("probability").alias("mean_probability")))
+
+
 # ---------------------------------------------------------------- ingestion
 
 def account_violations(df: DataFrame) -> F.Column:
