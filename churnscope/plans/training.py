@@ -216,17 +216,21 @@ def svm_probability_calibration(spark: SparkSession, base: str) -> DataFrame:
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def out_of_fold_margins(spark: SparkSession, base: str, c: float) -> DataFrame:
-    """Kernel-SVM margins of every training row from the fit that did not see its fold."""
+def out_of_fold_margins(spark: SparkSession, base: str, c: float, scaled: bool = True) -> DataFrame:
+    """Kernel-SVM margins of every training row from the fit that did not see its fold.
+
+    With ``scaled`` the features are z-scored with each fold's training
+    statistics, as in tuning; without it they are used as built.
+    """
     mf = model_frame(spark, base)
     d = len(mf.columns)
     oof = None
     for f in range(spec.N_FOLDS):
-        key = (spark.sparkContext.applicationId, base, "rbf_oof", c, f)
+        key = (spark.sparkContext.applicationId, base, "rbf_oof" if scaled else "rbf_oof_raw", c, f)
         if key not in _CACHE:
             tr = mf.train.where(F.col("fold") != f)
             va = mf.train.where(F.col("fold") == f)
-            fstats = FE.fit_standardizer(tr, mf.columns)
+            fstats = FE.fit_standardizer(tr, mf.columns) if scaled else _identity(mf.columns)
             fm, fmp = _rbf_fit(MD.right_sized(_scaled(mf, tr, fstats)), c, d)
             _CACHE[key] = MD.rbf_margins(fm, fmp, _scaled(mf, va, fstats)).select("label", "margin") \
                 .checkpoint(eager=True)
@@ -235,6 +239,11 @@ def out_of_fold_margins(spark: SparkSession, base: str, c: float) -> DataFrame:
     return oof
 
 
+def _identity(columns) -> dict[str, tuple[float, float]]:
+    """Scaler statistics that leave every column as it is."""
+    return {c: (0.0, 1.0) for c in columns}
+
+
 # ---------------------------------------------------------------- boosted trees
 
 def _balanced_prepare(columns):
@@ -391,16 +400,19 @@ def train_churn_models(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def dashboard_performance(spark: SparkSession, base: str) -> DataFrame:
-    """Logistic regression and SVM at C = 10 on the standard split, with hold-out quality and curve areas."""
+    """Logistic regression and kernel SVM at C = 10 on the standard split, with hold-out quality and curve areas.
+
+    As on the performance page, the models see the features as built (with
+    the segment as Cluster): no resampling and no scaling.
+    """
     mf = model_frame(spark, base)
-    stats = FE.fit_standardizer(mf.train, mf.columns)
+    stats = _identity(mf.columns)
     tr = MD.right_sized(_scaled(mf, mf.train, stats))
     te = _scaled(mf, mf.test, stats)
     lr = MD.probability_of_churn(MD.fit_logistic(tr, 10.0).transform(te)).select(
         F.lit("logreg").alias("model"), spec.KEY, "label", "score")
-    d = len(mf.columns)
-    rbf, fmap = _rbf_fit(tr, 10.0, d)
-    a, b = MD.platt_fit(out_of_fold_margins(spark, base, 10.0))
+    rbf, fmap = _rbf_fit(tr, 10.0, len(mf.columns))
+    a, b = MD.platt_fit(out_of_fold_margins(spark, base, 10.0, scaled=False))
     svm = MD.platt_apply(MD.rbf_margins(rbf, fmap, te), a, b).select(
         F.lit("svm").alias("model"), spec.KEY, "label", "score")
     preds = (lr.unionByName(svm).withColumn("prediction", F.when(F.col("score") >= 0.5, 1).otherwise(0))
