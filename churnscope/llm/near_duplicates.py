@@ -12,10 +12,10 @@ group's size:
 - documents with equal sets form one class and take part once;
 - a pair that agrees in ``min_matches`` coordinates also agrees in one of the
   first ``COORDINATES - min_matches + 1``, so only this prefix is posted;
-- in each posting list, documents are first compared with the list's smallest
-  id.  A second pass skips every list whose documents are already connected and
-  compares the others' remaining pairs, so no link between documents of
-  different groups is passed over.
+- in each posting list, documents are first compared with the one that shares
+  most coordinates with others.  Documents that were compared with the same one
+  form its family; unless a family is connected by then, a second pass compares
+  its groups with each other, so no link between different groups is passed over.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from churnscope.session import checkpoint_root
 from churnscope.sources.tables import read_table
 
 COORDINATES = 24
+FAMILY_BLOCK = 1000
 _HASHES = 3 * COORDINATES
 _FACTORS = seeded(11, _HASHES) | np.uint64(1)
 _OFFSETS = seeded(12, _HASHES)
@@ -104,7 +105,49 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: in
             .where(_similar(words, percent)("text_a", "text_b")).select("a", "b").checkpoint())
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, min_matches: int = 3) -> DataFrame:
+def _linked_groups(words: int, percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between documents of different groups, as pairs of the groups' roots."""
+        rows = rows.drop_duplicates("id")
+        sets = list(shingle_sets(rows["text"].tolist(), words))
+        sizes, roots = np.array([len(s) for s in sets]), rows["root"].to_numpy()
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles)
+        shingles, owners = shingles[order], owners[order]
+        names, counts = np.unique(roots, return_counts=True)
+        found = set()
+        # Every pair between groups has a member outside the largest one.
+        for i in np.flatnonzero(roots != names[counts.argmax()]):
+            begins = np.searchsorted(shingles, sets[i], "left")
+            spans = np.searchsorted(shingles, sets[i], "right") - begins
+            at = np.repeat(begins - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+            common = np.bincount(owners[at], minlength=len(sets))
+            near = (100 * common >= percent * (sizes[i] + sizes - common)) & (roots != roots[i])
+            found |= {(int(roots[i]), int(r)) for r in np.unique(roots[near])}
+        return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+    return run
+
+
+def _between_groups(families: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join different groups of a family (head, id): documents that share a posting with its head.
+
+    A family is compared in blocks of about ``FAMILY_BLOCK`` documents, two at a
+    time, on the full sets.  Families that form one group are skipped.
+    """
+    named = (families.join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .select("head", "id", F.coalesce("root", "id").alias("root")))
+    sizes = (named.groupBy("head").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high and n > 2").select("head", F.ceil(F.col("n") / FAMILY_BLOCK).cast("int").alias("blocks")))
+    members = named.join(sizes, "head").checkpoint()
+    texts = texts.join(checked_small(members.select("id").distinct()), "id", "left_semi")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    blocks = (members.join(texts, "id").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("head", "id", "root", "text", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+    return blocks.groupBy("head", "x", "y").applyInPandas(_linked_groups(words, percent), "a long, b long").checkpoint()
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, min_matches: int = 4) -> DataFrame:
     """Group the documents (doc_id, text) that are linked by similar shingle sets.
 
     Two documents are linked when ``100 * common shingles >= percent * all
@@ -129,23 +172,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, min_matc
     prefix = F.slice("signature", 1, COORDINATES - min_matches + 1)
     posts = classes.select("id", F.posexplode(prefix).alias("at", "value")).select(
         "id", F.xxhash64("at", "value").alias("post"))
-    lists = posts.groupBy("post").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    posts = posts.join(lists.select("post", "head"), "post").checkpoint()
-
-    pairs = posts.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    lists = posts.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
+    posts = posts.join(lists, "post").checkpoint()
+    # The document that shares most with others stands nearest to the text that the others were made from.
+    shared = posts.groupBy("id").agg(F.sum("n").alias("shared"))
+    posts = posts.select("post", "id").join(shared, "id")
+    heads = posts.groupBy("post").agg(F.max(F.struct("shared", (-F.col("id")).alias("id")))["id"].alias("head"))
+    posts = posts.select("post", "id").join(heads.select("post", (-F.col("head")).alias("head")), "post").checkpoint()
+
+    families = posts.select("head", "id").distinct().checkpoint()
+    pairs = families.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
     links = _confirmed(pairs, classes, texts, words, percent, min_matches)
-    groups = connected_components(links).checkpoint()
-
-    named = (posts.join(groups.withColumnRenamed("node", "id"), "id", "left")
-             .select("post", "id", "head", F.coalesce("root", "id").alias("root")))
-    heads = named.where("id = head").select("post", F.col("root").alias("head_root"))
-    named = named.join(heads, "post")
-    apart = named.where("root <> head_root").select("post", F.col("id").alias("b"), F.col("root").alias("root_b")).distinct()
-    # What the head of a list was compared with is settled; the rest of the list is not.
-    rest = (named.where("id <> head").join(apart, "post")
-            .where("root <> root_b and (root = head_root or id < b)")
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    more = _confirmed(rest, classes, texts, words, percent, min_matches)
+    more = _between_groups(families, connected_components(links), texts, words, percent)
     groups = connected_components(links.unionByName(more)
                                   .unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -155,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, min_matc
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents on three-word shingles at 85 percent."""
-    return near_duplicates(read_table(spark, base, "documents"), words=3, percent=85)
+    return near_duplicates(read_table(spark, base, "documents"), words=3, percent=85, min_matches=5)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
