@@ -81,7 +81,7 @@ def _sq_dist(features: Sequence[str], a: str, b: str) -> Column:
 
 
 def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int, sort_feature: str,
-                       band: int = 64, max_rounds: int = 40) -> DataFrame:
+                       band: int = 64) -> DataFrame:
     """Exact k nearest other rows (Euclidean) for every row of ``rows``.
 
     ``rows`` needs an ``_id`` column (0..m-1).  Rows are ranked by
@@ -103,7 +103,7 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int, sort_fe
     found = None
     pending = pts.select("_id")
     width = band
-    for _ in range(max_rounds):
+    while True:
         lo = F.greatest(F.col("_xsr") - F.lit(width), F.lit(0))
         hi = F.least(F.col("_xsr") + F.lit(width), F.lit(m - 1))
         # Candidates: ranks within +-width of the row (bounded per row by 2 width).
@@ -131,7 +131,7 @@ def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int, sort_fe
         gap = F.least(gap_lo, gap_hi)
         exact = (F.col("_kc") >= F.lit(k)) & (F.col("_dk") <= gap * gap)
         status = reach.select("_id", exact.alias("_exact")).checkpoint(eager=True)
-        full_cover = 2 * width + 1 >= m
+        full_cover = width >= m - 1
         done = status.where(F.col("_exact") | F.lit(full_cover)).select("_id")
         kept = top.join(done, "_id", "left_semi").select("_id", "_nbr", F.col("_pos").cast("int"))
         kept = kept.checkpoint(eager=True)

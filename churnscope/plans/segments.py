@@ -21,6 +21,7 @@ from churnscope.operators import features as FE
 from churnscope.operators import segments as SG
 from churnscope.operators.models import scaled_vectors
 from churnscope.session import checkpoint_root, work_dir
+from churnscope.sources import registry
 from churnscope.sources import tables as T
 
 _CACHE: dict = {}
@@ -55,7 +56,8 @@ def customer_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segmentation(spark: SparkSession, base: str, k: int = 3, starts: int = 10) -> Segmentation:
-    key = (spark.sparkContext.applicationId, base, k, starts)
+    tables = registry.fingerprint(spark, base, ("subscriber_accounts", "feature_manifest"))
+    key = (spark.sparkContext.applicationId, tables, k, starts)
     if key in _CACHE:
         return _CACHE[key]
     lists = FE.manifest_lists(T.manifest(spark, base))

@@ -9,6 +9,7 @@ rows (inside each fold while tuning) and only applied to test rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from dataclasses import dataclass
@@ -21,15 +22,20 @@ from churnscope.operators import features as FE
 from churnscope.operators import metrics as M
 from churnscope.operators import models as MD
 from churnscope.operators import sampling as S
+from churnscope.operators.boosting import fold_recalls
 from churnscope.operators.segments import assemble
 from churnscope.plans.segments import Segmentation, segmentation
 from churnscope.session import checkpoint_root, work_dir
 from churnscope.sources import registry
 from churnscope.sources.bundle import Bundle
+from churnscope.sources.tables import manifest
 
 log = logging.getLogger(__name__)
 _CACHE: dict = {}
 
+# A tuning fit is held by one task; more training rows than this are sampled for it, never for the final fit.
+TUNING_ROWS = 200_000
+
 # Neighbour search for SMOTE ranks rows along their first principal direction.
 SMOTE_SORT = None
 
@@ -50,7 +56,7 @@ class ModelFrame:
 
 
 def _memo(spark: SparkSession, base: str, name: str, build):
-    key = (spark.sparkContext.applicationId, base, name)
+    key = (spark.sparkContext.applicationId, registry.fingerprint(spark, base, ACCOUNT_TABLES), name)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
@@ -246,35 +252,40 @@ def _identity(columns) -> dict[str, tuple[float, float]]:
 
 # ---------------------------------------------------------------- boosted trees
 
-def _balanced_prepare(columns):
-    def prepare(tr: DataFrame, va: DataFrame):
-        stats = FE.fit_standardizer(tr, columns)
-        bal = S.smote(FE.standardize(tr, stats), columns, sort_feature=SMOTE_SORT)
-        return assemble(bal, columns, "features"), MD.scaled_vectors(va, columns, stats)
-    return prepare
+def _bounded(rows: DataFrame) -> DataFrame:
+    """At most about ``TUNING_ROWS`` rows, chosen by hash; one tuning fit is one task."""
+    n = rows.count()
+    if n <= TUNING_ROWS:
+        return rows
+    log.warning("tuning on about %d of %d rows", TUNING_ROWS, n)
+    place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(1 << 20))
+    return rows.where(place < int((1 << 20) * TUNING_ROWS / n))
 
 
 def tune_boosted(spark: SparkSession, base: str, grid=None) -> MD.TuningResult:
+    """Mean recall of each combination of ``grid`` over the folds, balanced and scaled within each fold."""
     mf = model_frame(spark, base)
     grid = grid or MD.BOOSTED_GRID
 
+    def fold(number: int):
+        train, valid = (_bounded(mf.train.where(c)) for c in (F.col("fold") != number, F.col("fold") == number))
+        stats = FE.fit_standardizer(train, mf.columns)
+        balanced = S.smote(train, mf.columns, sort_feature=SMOTE_SORT)
+        return _scaled(mf, balanced, stats), _scaled(mf, valid, stats)
+
     def build():
-        def fp(tr, va, ps, fold):
-            p0 = ps[0]
-            model = MD.fit_boosted(tr, max(p["trees"] for p in ps), p0["depth"], p0["rate"], p0["weight"])
-            return [MD.staged_scores(model, va, p["trees"])
-                    .withColumn("prediction", F.when(F.col("score") >= 0.5, 1.0).otherwise(0.0)) for p in ps]
-        return MD.cross_validate(mf.train, spec.N_FOLDS, _balanced_prepare(mf.columns), fp, grid, "boosted",
-                                 parallelism=8, group_params=MD.boosted_groups)
-    return _tuned(spark, base, "boosted", build)
+        folds = [fold(k) for k in range(spec.N_FOLDS)]
+        return MD.TuningResult("boosted", grid, fold_recalls(folds, grid, MD.boosted_groups(grid)))
+    name = "boosted-" + hashlib.sha1(json.dumps(grid, sort_keys=True).encode()).hexdigest()[:10]
+    return _tuned(spark, base, name, build)
 
 
 def balanced_train(spark: SparkSession, base: str):
     def build():
         mf = model_frame(spark, base)
         stats = FE.fit_standardizer(mf.train, mf.columns)
-        bal = S.smote(FE.standardize(mf.train, stats), mf.columns, sort_feature=SMOTE_SORT)
-        return stats, MD.right_sized(assemble(bal, mf.columns, "features").checkpoint(eager=True))
+        balanced = _scaled(mf, S.smote(mf.train, mf.columns, sort_feature=SMOTE_SORT), stats)
+        return stats, MD.right_sized(balanced.checkpoint(eager=True))
     return _memo(spark, base, "balanced_train", build)
 
 
@@ -283,17 +294,22 @@ def deployed_bundle_path(spark: SparkSession, base: str) -> str:
     return registry.entry_path(spark, base, ACCOUNT_TABLES, "bundle")
 
 
+def _with_recall(result: MD.TuningResult) -> dict:
+    return {**result.best, "mean_recall": result.mean_recall[result.best_index]}
+
+
 def boosted_state(spark: SparkSession, base: str):
     """Chosen parameters, classifier scaler and fitted deployed model (trained once per table version)."""
     def build():
         path = deployed_bundle_path(spark, base)
         if registry.exists(spark, path):
             b = Bundle.load(spark, path)
+            _report(spark, "boosted_trees", _with_recall(tune_boosted(spark, base)))
             return b.params, b.classifier_scaler, b.model
         mf = model_frame(spark, base)
         res = tune_boosted(spark, base)
         p = res.best
-        _report(spark, "boosted_trees", {**p, "mean_recall": res.mean_recall[res.best_index]})
+        _report(spark, "boosted_trees", _with_recall(res))
         stats, bal = balanced_train(spark, base)
         model = MD.fit_boosted(bal, p["trees"], p["depth"], p["rate"], p["weight"])
         Bundle(segment_scaler=mf.seg.scaler, centers=mf.seg.centers().tolist(),
@@ -335,7 +351,8 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     _, _, model = boosted_state(spark, base)
     imp = model.featureImportances.toArray()
     total = float(imp.sum()) or 1.0
-    rows = [(name, float(v) / total) for name, v in zip(mf.columns, imp)]
+    names = FE.manifest_lists(manifest(spark, base))[spec.CLASSIFIER_LIST]
+    rows = [(name, float(v) / total) for name, v in zip(names, imp, strict=True)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     return FE.top_k(df, "importance", "feature", 15).select("rank", "feature", "importance")
 
@@ -384,7 +401,8 @@ def train_churn_models(spark: SparkSession, base: str, out: str | None = None) -
     out = out or work_dir(spark, "training")
     mf = model_frame(spark, base)
     mf.rows.drop("raw_Contract", "raw_PaymentMethod").write.mode("overwrite").parquet(f"{out}/model_features")
-    write_manifest(spark, mf.seg.segment_columns, mf.columns, f"{out}/manifest")
+    lists = FE.manifest_lists(manifest(spark, base))
+    write_manifest(spark, lists[spec.SEGMENT_LIST], lists[spec.CLASSIFIER_LIST], f"{out}/manifest")
     lr = logistic_predictions(spark, base).select(F.lit("logreg").alias("model"), spec.KEY, "label", "prediction")
     svm = linear_svm_predictions(spark, base).select(F.lit("svm").alias("model"), spec.KEY, "label", "prediction")
     rule = segment_rule_predictions(spark, base).select(F.lit("segment_rule").alias("model"), spec.KEY, "label",

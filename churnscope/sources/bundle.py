@@ -9,6 +9,7 @@ fails unless all of them are present, so a half-written bundle never scores.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -16,7 +17,6 @@ from pyspark.sql import SparkSession
 
 from churnscope import spec
 
-PARTS = ("state", "model")
 
 
 @dataclass
@@ -29,8 +29,9 @@ class Bundle:
     model: GBTClassificationModel
     params: dict
 
-    def state_json(self) -> str:
+    def state_json(self, model_folder: str) -> str:
         return json.dumps({
+            "model_folder": model_folder,
             "segment_scaler": {k: list(v) for k, v in self.segment_scaler.items()},
             "centers": self.centers,
             "segment_columns": self.segment_columns,
@@ -40,22 +41,25 @@ class Bundle:
         }, sort_keys=True)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
-        spark.createDataFrame([(self.state_json(),)], "state string").coalesce(1) \
+        """Save the model to a folder of its own, then the state that names it; a stop in between leaves the old bundle whole."""
+        folder = f"model-{uuid.uuid4().hex[:12]}"
+        self.model.write().save(f"{path}/{folder}")
+        spark.createDataFrame([(self.state_json(folder),)], "state string").coalesce(1) \
             .write.mode("overwrite").json(f"{path}/state")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
         """Load every part or raise; nothing is swallowed."""
         from churnscope.sources.tables import _path_exists
-        missing = [p for p in PARTS if not _path_exists(spark, f"{path}/{p}")]
-        if missing:
-            raise FileNotFoundError(f"bundle at {path} is incomplete, missing: {', '.join(missing)}")
+        if not _path_exists(spark, f"{path}/state/_SUCCESS"):
+            raise FileNotFoundError(f"bundle at {path} is incomplete, missing: state")
         rows = spark.read.json(f"{path}/state").collect()
         if len(rows) != 1:
             raise ValueError(f"bundle state at {path} must hold exactly one row")
         st = json.loads(rows[0]["state"])
-        model = GBTClassificationModel.load(f"{path}/model")
+        if not _path_exists(spark, f"{path}/{st['model_folder']}"):
+            raise FileNotFoundError(f"bundle at {path} is incomplete, missing: {st['model_folder']}")
+        model = GBTClassificationModel.load(f"{path}/{st['model_folder']}")
         return Bundle(
             segment_scaler={k: tuple(v) for k, v in st["segment_scaler"].items()},
             centers=st["centers"], segment_columns=st["segment_columns"],

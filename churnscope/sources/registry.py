@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from churnscope.session import checkpoint_root
 from churnscope.sources.tables import _path_exists, table_path
 
-FORMAT_VERSION = "1"
+FORMAT_VERSION = "2"
 
 
 def _status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:

@@ -1,20 +1,11 @@
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "0.01") -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="churnscope-test-ckpt-")
@@ -30,5 +21,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(ckpt)
     yield s
-
-

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime
 
 
+def sf_dir(sf: str = "0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import features as FE
 from churnscope.plans import audit, encoding, sampling, segments
-from conftest import sf_dir
-from sqlcheck import duck_rows
+from sqlcheck import duck_rows, sf_dir
 
 BASE = sf_dir("0.01")
 
