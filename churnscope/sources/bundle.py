@@ -2,8 +2,8 @@
 
 A bundle folder holds the fitted state as small JSON tables (scaler
 statistics, renumbered segment centroids, feature lists, chosen parameters)
-and the boosted model in MLlib's own format.  Loading checks every part and
-fails unless all of them are present, so a half-written bundle never scores.
+and the boosted model in MLlib's own format.  The state is written last and
+names its model, so a half-written bundle never scores and never mixes versions.
 """
 
 from __future__ import annotations
@@ -57,9 +57,10 @@ class Bundle:
         if len(rows) != 1:
             raise ValueError(f"bundle state at {path} must hold exactly one row")
         st = json.loads(rows[0]["state"])
-        if not _path_exists(spark, f"{path}/{st['model_folder']}"):
-            raise FileNotFoundError(f"bundle at {path} is incomplete, missing: {st['model_folder']}")
-        model = GBTClassificationModel.load(f"{path}/{st['model_folder']}")
+        folder = st.get("model_folder")
+        if not folder or not _path_exists(spark, f"{path}/{folder}"):
+            raise FileNotFoundError(f"bundle at {path} is incomplete, missing: model")
+        model = GBTClassificationModel.load(f"{path}/{folder}")
         return Bundle(
             segment_scaler={k: tuple(v) for k, v in st["segment_scaler"].items()},
             centers=st["centers"], segment_columns=st["segment_columns"],
