@@ -330,3 +330,38 @@ CHURN_RATE_BY_SERVICE_COUNT_SQL = (
     "count(*) FILTER (WHERE Churn = 'Yes')::DOUBLE / count(*) AS churn_rate "
     "FROM subscriber_accounts WHERE Churn IN ('Yes', 'No') GROUP BY 1"
 )
+
+
+def recurring_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly revenue and the part lost to churn per contract and internet service, with 'All' as subtotals.
+
+    Exact repeats of a row count once.  A value outside a column's domain counts as 'Other'.
+    """
+    def known(column: str, values: list[str]):
+        return F.when(F.col(column).isin(values), F.col(column)).otherwise("Other").alias(column)
+
+    charge = F.coalesce("MonthlyCharges", F.lit(0.0))
+    rows = T.accounts(spark, base).distinct().select(
+        known("Contract", ["Month-to-month", "One year", "Two year"]),
+        known("InternetService", ["DSL", "Fiber optic", "No"]),
+        charge.alias("charge"), F.when(F.col("Churn") == "Yes", charge).otherwise(0.0).alias("lost"))
+    totals = rows.cube("Contract", "InternetService").agg(
+        F.count("*").alias("customers"), F.sum("charge").alias("revenue"), F.sum("lost").alias("lost_revenue"))
+    return totals.select(
+        F.coalesce("Contract", F.lit("All")).alias("Contract"),
+        F.coalesce("InternetService", F.lit("All")).alias("InternetService"), "customers", "revenue", "lost_revenue",
+        F.when(F.col("revenue") != 0, F.col("lost_revenue") / F.col("revenue")).alias("lost_share"))
+
+
+RECURRING_REVENUE_SQL = """
+WITH r AS (
+  SELECT CASE WHEN Contract IN ('Month-to-month', 'One year', 'Two year') THEN Contract ELSE 'Other' END AS c,
+         CASE WHEN InternetService IN ('DSL', 'Fiber optic', 'No') THEN InternetService ELSE 'Other' END AS i,
+         coalesce(MonthlyCharges, 0) AS charge, Churn
+  FROM (SELECT DISTINCT * FROM subscriber_accounts)),
+t AS (
+  SELECT coalesce(c, 'All') AS Contract, coalesce(i, 'All') AS InternetService, count(*) AS customers,
+         sum(charge) AS revenue, sum(CASE WHEN Churn = 'Yes' THEN charge ELSE 0 END) AS lost_revenue
+  FROM r GROUP BY CUBE (c, i))
+SELECT *, CASE WHEN revenue <> 0 THEN lost_revenue / revenue END AS lost_share FROM t
+"""
