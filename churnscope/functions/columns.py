@@ -22,7 +22,7 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_plain_decimal(c: str | Column, default: float = 0.0) -> Column:
+def parse_plain_decimal(c: str | Column, default: float | None = 0.0) -> Column:
     """Text trimmed of spaces and read as a plain decimal number, else ``default``.
 
     Blank, empty, ``NaN``, ``n/a``, ``1d``, thousands commas and null all give

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from churnscope import spec
 from churnscope.functions import columns as C
 from churnscope.operators import profile
+from churnscope.operators.features import manifest_lists
+from churnscope.session import work_dir
 from churnscope.sources import tables as T
 
 OUTLIER_COLUMNS = ["SeniorCitizen", "tenure", "MonthlyCharges"]
@@ -208,3 +210,30 @@ def approx_distinct_requesters(spark: SparkSession, base: str) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("submitted_at")) / 86400).cast("int"))
     return (df.groupBy(day.alias("day"))
             .agg(F.approx_count_distinct("customerID", 0.01).cast("double").alias("customers")))
+
+
+def repair_columns(accounts: DataFrame, binary: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Numbers for the binary, contract and numeric columns of every row, and how each column fared.
+
+    Yes and No become 1 and 0, contracts their code, other text its number if it
+    is a plain decimal; whatever is left becomes 0.  The report has (column,
+    kept, missing, unreadable, mean).
+    """
+    values = {c: F.coalesce(C.coded(c, {"Yes": 1, "No": 0}).cast("double"), C.parse_plain_decimal(c, None)) for c in binary}
+    values |= {"Contract": C.contract_code("Contract").cast("double"), "TotalCharges": C.parse_plain_decimal("TotalCharges", None)}
+    values |= {c: F.col(c).cast("double") for c in ("SeniorCitizen", "tenure", "MonthlyCharges")}
+    repaired = accounts.select("customerID", *[F.coalesce(v, F.lit(0.0)).alias(c) for c, v in values.items()])
+    counted = accounts.agg(*[
+        F.struct(F.lit(c).alias("column"), F.count(v).alias("kept"), F.count_if(F.col(c).isNull()).alias("missing"),
+                 F.count_if(F.col(c).isNotNull() & v.isNull()).alias("unreadable"),
+                 F.avg(F.coalesce(v, F.lit(0.0))).alias("mean")).alias(f"_{c}") for c, v in values.items()])
+    report = counted.select(F.explode(F.array(*[f"_{c}" for c in values])).alias("r")).select("r.*")
+    return repaired, report
+
+
+def repair_all_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Write the customer table as numbers and report how many values of each column were set to 0."""
+    binary = manifest_lists(T.manifest(spark, base))[spec.BINARY_LIST]
+    repaired, report = repair_columns(T.accounts(spark, base), binary)
+    repaired.write.parquet(f"{work_dir(spark, 'repaired')}/accounts")
+    return report
