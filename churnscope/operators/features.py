@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import spec
@@ -162,26 +162,29 @@ def mutual_information(df: DataFrame, features: Sequence[str], continuous: Seque
                        label: str = "label", bins: int = 10) -> DataFrame:
     """Plug-in mutual information (nats) of each feature with the label.
 
-    All features are unpivoted into one (feature, value, label) frame.
     Continuous features are cut into ``bins`` equal-count bins by rank (equal
-    values share the lowest rank): per-value counts get one range-partitioned
-    running total, so no row-level global sort is needed, and the value-to-bin
-    map is joined back once.  The other features use their values.
+    values share the lowest rank).  A running total over the counts of each
+    value gives the lowest value of every bin; these few edges are inlined, and
+    one pass then counts (feature, value or bin, label) for all features.
     """
-    n_rows = df.count()
-    long = df.select(F.col(label).alias("y"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features]))
-        .alias("_f")).select("_f.feature", "_f.x", "y")
-    cont = list(continuous)
-    if cont:
-        counts = (long.where(F.col("feature").isin(*cont))
-                  .groupBy("feature", "x").agg(F.count(F.lit(1)).cast("long").alias("_c")))
-        cum = running_sums(counts, ["feature"], [F.asc("x")], ["_c"])
-        bin_of = cum.select("feature", "x", F.floor(F.lit(float(bins)) * (F.col("cum__c") - F.col("_c"))
-                                                    / F.lit(float(n_rows))).cast("double").alias("_b"))
-        # One row per distinct value of a continuous feature, broadcast after a size check.
-        long = (long.join(checked_small(bin_of), ["feature", "x"], "left")
-                .select("feature", F.coalesce(F.col("_b"), F.col("x")).alias("x"), "y"))
+    def unpivoted(columns: dict[str, Column]) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), x.cast("double").alias("x"))
+                                   for c, x in columns.items()])).alias("_f")
+
+    values = {c: F.col(c) for c in features}
+    if continuous:
+        n_rows = df.count()
+        counts = (df.select(unpivoted({c: F.col(c) for c in continuous})).groupBy("_f.feature", "_f.x")
+                  .agg(F.count(F.lit(1)).alias("_c")))
+        sums = running_sums(counts, ["feature"], [F.asc("x")], ["_c"])
+        number = F.floor(F.lit(float(bins)) * (F.col("cum__c") - F.col("_c")) / F.lit(float(n_rows)))
+        edges: dict[str, list[float]] = {c: [] for c in continuous}
+        for r in sums.where("x IS NOT NULL").groupBy("feature", number.alias("bin")).agg(F.min("x").alias("x")).collect():
+            edges[r["feature"]].append(r["x"])
+        for c, lower in edges.items():
+            starts = F.array(*[F.lit(x) for x in lower]).cast("array<double>")
+            values[c] = F.when(F.col(c).isNotNull(), F.size(F.filter(starts, lambda e, c=c: e <= F.col(c))))
+    long = df.select(F.col(label).alias("y"), unpivoted(values)).select("_f.feature", "_f.x", "y")
     joint = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
     # Marginals are small aggregated tables (one row per feature value or label).
     px = joint.groupBy("feature", "x").agg(F.sum("nxy").alias("nx"))

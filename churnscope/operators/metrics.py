@@ -81,97 +81,75 @@ def classification_report(counts: DataFrame, group: str = "model") -> DataFrame:
     return per.select(group, F.explode(rows).alias("_r")).select(group, "_r.*")
 
 
-def threshold_counts(df: DataFrame, group: str = "model", label: str = "label",
+def threshold_totals(df: DataFrame, group: str = "model", label: str = "label",
                      score: str = "score") -> DataFrame:
-    """tp and fp at every distinct score threshold t (score >= t), per group."""
+    """Every distinct score as a threshold t, numbered downwards from 1 within its group.
+
+    ``positives`` and ``negatives`` count the rows with that score, tp and fp
+    those with score >= t.  Rows without a score are left out.
+    """
     per_score = (df.where(F.col(score).isNotNull())
-                 .groupBy(group, score)
-                 .agg(F.count_if(F.col(label) == 1).cast("long").alias("_pos"),
-                      F.count_if(F.col(label) == 0).cast("long").alias("_neg")))
-    cum = running_sums(per_score, [group], [F.desc(score)], ["_pos", "_neg"])
-    return cum.select(group, F.col(score).alias("threshold"),
-                      F.col("cum__pos").cast("long").alias("tp"),
-                      F.col("cum__neg").cast("long").alias("fp"))
+                 .groupBy(group, F.col(score).alias("threshold"))
+                 .agg(F.count_if(F.col(label) == 1).alias("positives"),
+                      F.count_if(F.col(label) == 0).alias("negatives"),
+                      F.lit(1).cast("long").alias("_one")))
+    sums = running_sums(per_score, [group], [F.desc("threshold")], ["positives", "negatives", "_one"])
+    return sums.select(group, "threshold", "positives", "negatives", F.col("cum_positives").alias("tp"),
+                       F.col("cum_negatives").alias("fp"), F.col("cum__one").cast("int").alias("point"))
 
 
-def _class_totals(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
-    return (df.where(F.col(score).isNotNull()).groupBy(group)
-            .agg(F.count_if(F.col(label) == 1).cast("long").alias("P"),
-                 F.count_if(F.col(label) == 0).cast("long").alias("N")))
+def threshold_counts(df: DataFrame, group: str = "model", label: str = "label",
+                     score: str = "score") -> DataFrame:
+    """tp and fp at every distinct score threshold t (score >= t), per group."""
+    return threshold_totals(df, group, label, score).select(group, "threshold", "tp", "fp")
 
 
-def _numbered(thr: DataFrame, group: str) -> DataFrame:
-    # Number points 1.. in descending threshold; one row per distinct score.
-    one = thr.withColumn("_one", F.lit(1).cast("long"))
-    return (running_sums(one, [group], [F.desc("threshold")], ["_one"])
-            .withColumnRenamed("cum__one", "point").drop("_one"))
+def _class_totals(points: DataFrame, group: str) -> DataFrame:
+    return points.groupBy(group).agg(F.sum("positives").alias("P"), F.sum("negatives").alias("N"),
+                                     F.max("point").alias("_k"))
 
 
 def roc_curve(df: DataFrame, group: str = "model", label: str = "label",
               score: str = "score") -> DataFrame:
     """(fpr, tpr) per distinct threshold, descending, with the origin as point 0."""
-    thr = threshold_counts(df, group, label, score)
-    totals = checked_small(_class_totals(df, group, label, score).where((F.col("P") > 0) & (F.col("N") > 0)))
+    points = threshold_totals(df, group, label, score)
     # One totals row per model, broadcast after a size check.
-    pts = _numbered(thr, group).join(totals, group)
-    curve = pts.select(group, F.col("point").cast("int"), "threshold",
-                       (F.col("fp") / F.col("N")).alias("fpr"),
-                       (F.col("tp") / F.col("P")).alias("tpr"))
+    totals = checked_small(_class_totals(points, group).where((F.col("P") > 0) & (F.col("N") > 0)))
+    curve = points.join(totals, group).select(group, "point", "threshold", (F.col("fp") / F.col("N")).alias("fpr"),
+                                              (F.col("tp") / F.col("P")).alias("tpr"))
     origin = totals.select(group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(curve)
 
 
-def roc_auc(df: DataFrame, group: str = "model", label: str = "label",
-            score: str = "score") -> DataFrame:
-    """Trapezoid area under the ROC curve (ties count one half); null with one class."""
-    thr = threshold_counts(df, group, label, score)
-    totals = _class_totals(df, group, label, score)
-    # Area of each step: (fp - fp_prev) * (tp + tp_prev) / 2, the previous point
-    # being the running totals before this threshold's own counts.
-    per_score = (df.where(F.col(score).isNotNull()).groupBy(group, score)
-                 .agg(F.count_if(F.col(label) == 1).alias("_dp"),
-                      F.count_if(F.col(label) == 0).alias("_dn"))
-                 .withColumnRenamed(score, "threshold"))
-    steps = thr.join(per_score, [group, "threshold"])
-    area = steps.groupBy(group).agg(
-        F.sum(F.col("_dn").cast("double") * (2 * F.col("tp") - F.col("_dp")).cast("double") / 2.0).alias("_a"))
-    return (totals.join(area, group, "left")
-            .select(group, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                  F.col("_a") / (F.col("P").cast("double") * F.col("N").cast("double")))
-                    .alias("roc_auc")))
-
-
 def pr_curve(df: DataFrame, group: str = "model", label: str = "label",
              score: str = "score") -> DataFrame:
     """(precision, recall) per distinct threshold, plus the final (recall 0, precision 1) point."""
-    thr = threshold_counts(df, group, label, score)
-    totals = checked_small(_class_totals(df, group, label, score).where(F.col("P") > 0))
-    pts = _numbered(thr, group).join(totals, group)
-    curve = pts.select(group, F.col("point").cast("int"), "threshold",
-                       (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-                       (F.col("tp") / F.col("P")).alias("recall"))
-    counts = thr.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
-    final = (counts.join(totals, group)
-             .select(group, (F.col("_k") + 1).cast("int").alias("point"),
-                     F.lit(None).cast("double").alias("threshold"),
-                     F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")))
+    points = threshold_totals(df, group, label, score)
+    totals = checked_small(_class_totals(points, group).where(F.col("P") > 0))
+    curve = points.join(totals, group).select(group, "point", "threshold",
+                                              (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+                                              (F.col("tp") / F.col("P")).alias("recall"))
+    final = totals.select(group, (F.col("_k") + 1).alias("point"), F.lit(None).cast("double").alias("threshold"),
+                          F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return curve.unionByName(final)
 
 
-def average_precision(df: DataFrame, group: str = "model", label: str = "label",
-                      score: str = "score") -> DataFrame:
-    """Sum over descending thresholds of (recall gain) x precision; null without positives."""
-    thr = threshold_counts(df, group, label, score)
-    totals = _class_totals(df, group, label, score)
-    per_score = (df.where(F.col(score).isNotNull()).groupBy(group, score)
-                 .agg(F.count_if(F.col(label) == 1).alias("_dp"))
-                 .withColumnRenamed(score, "threshold"))
-    ap = (thr.join(per_score, [group, "threshold"])
-          .groupBy(group).agg(F.sum(F.col("_dp").cast("double") * F.col("tp")
-                                    / (F.col("tp") + F.col("fp"))).alias("_s")))
-    return (totals.join(ap, group, "left")
-            .select(group, F.when(F.col("P") > 0, F.col("_s") / F.col("P")).alias("average_precision")))
+def curve_areas(df: DataFrame, group: str = "model", label: str = "label",
+                score: str = "score") -> DataFrame:
+    """ROC area and average precision per group, from one running total.
+
+    The ROC area is the trapezoid area, so tied scores count one half; it is
+    null with one class.  Average precision sums (recall gain) x precision
+    over descending thresholds; it is null without positives.
+    """
+    p, n, tp, fp = (F.col(c).cast("double") for c in ("positives", "negatives", "tp", "fp"))
+    sums = threshold_totals(df, group, label, score).groupBy(group).agg(
+        F.sum(p).alias("P"), F.sum(n).alias("N"), F.sum(n * (2 * tp - p) / 2).alias("_area"),
+        F.sum(p * tp / (tp + fp)).alias("_precision"))
+    return sums.select(group, F.when((F.col("P") > 0) & (F.col("N") > 0),
+                                     F.col("_area") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+                       F.when(F.col("P") > 0, F.col("_precision") / F.col("P")).alias("average_precision"))
 
 
 def log_loss(df: DataFrame, group: str = "model", label: str = "label", score: str = "score",
@@ -182,6 +160,24 @@ def log_loss(df: DataFrame, group: str = "model", label: str = "label", score: s
     return df.groupBy(group).agg(F.avg(F.when(F.col(score).isNotNull(), term)).alias("log_loss"))
 
 
+def calibration(df: DataFrame, group: str = "model", label: str = "label", score: str = "score") -> DataFrame:
+    """Rows, mean score and mean label in ten equal score bins per group.
+
+    Bin b starts at b / 10; scores outside 0 to 1 go to the first or last bin.
+    ``calibration_error`` is the group's mean difference between score and
+    label over its bins, weighted by rows.
+    """
+    edges = F.array(*[F.lit(b / 10) for b in range(1, 10)])
+    bins = (df.where(F.col(score).isNotNull())
+            .groupBy(group, F.size(F.filter(edges, lambda e: F.col(score) >= e)).alias("bin"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.avg(score).alias("mean_score"),
+                 F.avg(F.col(label).cast("double")).alias("churn_rate")))
+    # At most ten rows per group.
+    own = Window.partitionBy(group)
+    gap = F.col("customers") * F.abs(F.col("mean_score") - F.col("churn_rate"))
+    return bins.withColumn("calibration_error", F.sum(gap).over(own) / F.sum("customers").over(own))
+
+
 def risk_tiers(df: DataFrame, score: str = "score") -> DataFrame:
     return df.withColumn("risk_tier", risk_tier(score))
 

@@ -13,13 +13,13 @@ from churnscope import spec
 MAX_INLINE_LOCALE_PAIRS = 50_000
 
 
-def dedupe_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id; retried deliveries are identical rows.
+def dedupe_requests(df: DataFrame) -> DataFrame:
+    """One row per request; retried deliveries are identical rows.
 
-    A hash aggregate with a map-side combine keeps the first copy per key, so
-    a submission retried very many times is collapsed before the shuffle.
+    A hash aggregate over whole rows with a map-side combine, so a submission
+    retried very many times is collapsed before the shuffle.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def locale_pairs(locale_values: DataFrame) -> DataFrame:

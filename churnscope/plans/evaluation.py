@@ -121,7 +121,7 @@ FROM t JOIN tot USING (model) WHERE P > 0 AND N > 0
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     """Area under each model's probability ROC curve."""
-    return M.roc_auc(_predictions(spark, base))
+    return M.curve_areas(_predictions(spark, base)).select("model", "roc_auc")
 
 
 ROC_AUC_SQL = _THRESHOLDS_SQL + """
@@ -146,7 +146,7 @@ SELECT model, (count(*) + 1)::INTEGER, NULL::DOUBLE, 1.0, 0.0 FROM t JOIN tot US
 
 def average_precision(spark: SparkSession, base: str) -> DataFrame:
     """Average precision of each model's precision-recall curve."""
-    return M.average_precision(_predictions(spark, base))
+    return M.curve_areas(_predictions(spark, base)).select("model", "average_precision")
 
 
 AVERAGE_PRECISION_SQL = _THRESHOLDS_SQL + """
@@ -199,8 +199,7 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     counts = M.confusion_counts(p)
     out = (counts.join(M.binary_metrics(counts), "model")
            .join(M.hard_label_auc(counts), "model")
-           .join(M.roc_auc(p), "model", "left")
-           .join(M.average_precision(p), "model", "left")
+           .join(M.curve_areas(p), "model", "left")
            .join(M.log_loss(p), "model", "left"))
     return out.select("model", (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("rows"),
                       "accuracy", "precision", "recall", "f1", "hard_auc",
@@ -216,3 +215,64 @@ SELECT n.model, n.rows, b.accuracy, b.precision, b.recall, b.f1, h.hard_auc, r.r
 FROM n JOIN b USING (model) JOIN h USING (model) LEFT JOIN r USING (model)
 LEFT JOIN a USING (model) LEFT JOIN l USING (model)
 """
+
+
+def score_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Mean predicted and observed churn in ten score bins per model, with the model's calibration error.
+
+    Risk tiers can rest on the scores of a model whose error is small.
+    """
+    return M.calibration(_predictions(spark, base))
+
+
+SCORE_CALIBRATION_SQL = _DEDUP_SQL + """,
+b AS (SELECT model, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda e: score >= e::DOUBLE))::INTEGER AS bin,
+  count(*)::BIGINT AS customers, avg(score) AS mean_score, avg(label) AS churn_rate
+  FROM p WHERE score IS NOT NULL GROUP BY ALL)
+SELECT model, bin, customers, mean_score, churn_rate,
+  sum(customers * abs(mean_score - churn_rate)) OVER (PARTITION BY model)
+    / sum(customers) OVER (PARTITION BY model) AS calibration_error
+FROM b
+"""
+
+# Alarm thresholds compared: the default one and the higher one proposed for campaigns.
+ALARM_THRESHOLDS = (0.5, 0.6)
+# Share of contacted churners whom a retention offer convinces to stay.
+OFFER_SUCCESS = 0.3
+
+
+def campaign_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What a retention campaign would save per model and alarm threshold.
+
+    Contacted are the customers whose score (or, without one, prediction)
+    reaches the threshold.  Protected revenue is the monthly charge of the
+    caught churners times the share that an offer convinces.
+    """
+    charges = (T.accounts(spark, base).distinct().groupBy(F.col("customerID").alias("id"))
+               .agg(F.avg("MonthlyCharges").alias("charge")))
+    rows = (_predictions(spark, base).join(charges, "id", "left")
+            .withColumn("threshold", F.explode(F.array(*[F.lit(t) for t in ALARM_THRESHOLDS]))))
+    alarm = F.coalesce(F.col("score"), F.col("prediction").cast("double")) >= F.col("threshold")
+    churner = F.col("label") == 1
+    return (rows.groupBy("model", "threshold")
+            .agg(F.count_if(alarm).alias("contacted"), F.count_if(alarm & churner).alias("caught"),
+                 F.count_if(alarm & (F.col("label") == 0)).alias("false_alarms"),
+                 F.count_if(~alarm & churner).alias("missed"),
+                 F.coalesce(F.sum(F.when(alarm & churner, F.col("charge"))), F.lit(0.0)).alias("_revenue"))
+            .select("model", "threshold", "contacted", "caught", "false_alarms", "missed",
+                    (OFFER_SUCCESS * F.col("caught")).alias("saved"),
+                    (OFFER_SUCCESS * F.col("_revenue")).alias("protected_revenue")))
+
+
+CAMPAIGN_IMPACT_SQL = _DEDUP_SQL + """,
+a AS (SELECT customerID AS id, avg(MonthlyCharges) AS charge FROM (SELECT DISTINCT * FROM subscriber_accounts) GROUP BY ALL),
+r AS (SELECT p.model, t.threshold, p.label, coalesce(p.score, p.prediction) >= t.threshold AS alarm, a.charge
+  FROM p LEFT JOIN a USING (id) CROSS JOIN (VALUES (0.5::DOUBLE), (0.6::DOUBLE)) t(threshold))
+SELECT model, threshold, count(*) FILTER (WHERE alarm)::BIGINT AS contacted,
+  count(*) FILTER (WHERE alarm AND label = 1)::BIGINT AS caught,
+  count(*) FILTER (WHERE alarm AND label = 0)::BIGINT AS false_alarms,
+  count(*) FILTER (WHERE NOT alarm AND label = 1)::BIGINT AS missed,
+  0.3::DOUBLE * count(*) FILTER (WHERE alarm AND label = 1) AS saved,
+  0.3::DOUBLE * coalesce(sum(charge) FILTER (WHERE alarm AND label = 1), 0) AS protected_revenue
+FROM r GROUP BY model, threshold
+"""

@@ -127,27 +127,38 @@ def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
-def _pca(spark: SparkSession, base: str):
-    seg_df = scale_segment_features(spark, base)
-    lists = FE.manifest_lists(T.manifest(spark, base))
-    seg_cols = FE.feature_columns(lists[spec.SEGMENT_LIST])
-    cov, mu, _ = SG.covariance(seg_df, seg_cols)
+def _pca(scaled: DataFrame, columns: list[str]):
+    """Loadings of the first two components, their shares of variance and the column means."""
+    cov, mu, _ = SG.covariance(scaled, columns)
     comps, ratios = SG.principal_components(cov, 2)
-    return seg_df, seg_cols, comps, ratios, mu
+    return comps, ratios, mu
+
+
+def _scaled_customers(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
+    columns = FE.feature_columns(FE.manifest_lists(T.manifest(spark, base))[spec.SEGMENT_LIST])
+    feats = customer_features(spark, base)
+    return FE.standardize(feats, FE.fit_standardizer(feats, columns)), columns
 
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:
     """First two principal components of the scaled segment features per customer row."""
-    _, seg_cols, comps, _, mu = _pca(spark, base)
-    feats = FE.model_features(T.accounts(spark, base))
-    stats = FE.fit_standardizer(feats, seg_cols)
-    scaled = FE.standardize(feats, stats)
-    return SG.project(scaled, seg_cols, comps, mu).select(spec.KEY, "label", "pc1", "pc2")
+    scaled, columns = _scaled_customers(spark, base)
+    comps, _, mu = _pca(scaled, columns)
+    return SG.project(scaled, columns, comps, mu).select(spec.KEY, "label", "pc1", "pc2")
+
+
+def segment_map(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer row on the plane of the first two components, with its segment and churn label."""
+    seg = segmentation(spark, base)
+    scaled = scaled_vectors_frame(seg)
+    comps, _, mu = _pca(scaled, seg.segment_columns)
+    return SG.project(scaled, seg.segment_columns, comps, mu).select(
+        spec.KEY, "pc1", "pc2", "cluster", SG.segment_names("cluster").alias("segment"), "label")
 
 
 def pca_explained_variance(spark: SparkSession, base: str) -> DataFrame:
     """Share of variance in each of the first two principal components."""
-    _, _, _, ratios, _ = _pca(spark, base)
+    _, ratios, _ = _pca(*_scaled_customers(spark, base))
     return spark.createDataFrame([(1, float(ratios[0])), (2, float(ratios[1]))], "component int, ratio double")
 
 
@@ -182,8 +193,7 @@ def segment_churn_by_contract(spark: SparkSession, base: str) -> DataFrame:
 def dashboard_segments(spark: SparkSession, base: str) -> DataFrame:
     """The segments page: size, unscaled means, churn rate and the PCA variance share per segment."""
     seg = segmentation(spark, base)
-    cov, _, _ = SG.covariance(scaled_vectors_frame(seg), seg.segment_columns)
-    _, ratios = SG.principal_components(cov, 2)
+    _, ratios, _ = _pca(scaled_vectors_frame(seg), seg.segment_columns)
     explained = float(ratios.sum())
     return (seg.rows.groupBy("cluster")
             .agg(F.count(F.lit(1)).alias("customers"), F.avg("tenure").alias("mean_tenure"),

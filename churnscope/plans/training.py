@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,6 +370,89 @@ def grid_search_recall(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, params string, mean_recall double, rank int")
 
 
+# ---------------------------------------------------------------- refits on balanced rows
+
+BALANCED_GRID = [{"model": "logreg", "C": c} for c in MD.C_GRID] + [
+    {"model": "svm", "C": c, "kernel": kernel} for c in MD.C_GRID for kernel in ("rbf", "linear")]
+
+
+def _balanced_vectors(mf: ModelFrame, train: DataFrame, held_out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Balanced train rows and the real held-out rows, both z-scored with statistics of the balanced rows."""
+    balanced = S.smote(train, mf.columns).checkpoint()
+    stats = FE.fit_standardizer(balanced, mf.columns)
+    return MD.right_sized(_scaled(mf, balanced, stats)), MD.right_sized(_scaled(mf, held_out, stats))
+
+
+def _balanced_folds(spark: SparkSession, base: str) -> list[tuple[DataFrame, DataFrame]]:
+    mf = model_frame(spark, base)
+    return _memo(spark, base, "balanced_folds", lambda: [
+        _balanced_vectors(mf, mf.train.where(F.col("fold") != k), mf.train.where(F.col("fold") == k))
+        for k in range(spec.N_FOLDS)])
+
+
+def _svm_margins(train: DataFrame, rows: DataFrame, params: dict) -> DataFrame:
+    """Margins of ``rows`` by an SVM with the kernel and C of ``params``, fitted on ``train``."""
+    if params["kernel"] == "linear":
+        return MD.margin_of(MD.fit_linear_svm(train, params["C"]).transform(rows))
+    model, fmap = _rbf_fit(train, params["C"], len(train.first()["features"]))
+    return MD.rbf_margins(model, fmap, rows)
+
+
+def tune_balanced(spark: SparkSession, base: str) -> MD.TuningResult:
+    """Mean class-1 recall of every combination over the folds; only real rows are validated on."""
+    def recall(job) -> float:
+        params, (train, valid) = job
+        if params["model"] == "logreg":
+            return MD.recall_of(MD.fit_logistic(train, params["C"]).transform(valid))
+        return MD.recall_of(_svm_margins(train, valid, params))
+
+    def build():
+        folds = _balanced_folds(spark, base)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            recalls = list(pool.map(recall, [(p, fold) for p in BALANCED_GRID for fold in folds]))
+        means = [sum(recalls[i:i + len(folds)]) / len(folds) for i in range(0, len(recalls), len(folds))]
+        return MD.TuningResult("balanced", BALANCED_GRID, means)
+    return _tuned(spark, base, "balanced", build)
+
+
+def balanced_refits(spark: SparkSession, base: str) -> DataFrame:
+    """SVM and logistic regression tuned on balanced rows; hold-out churn probabilities of both."""
+    def build():
+        mf = model_frame(spark, base)
+        tuned = tune_balanced(spark, base)
+        best = {}
+        for params, mean in zip(tuned.params, tuned.mean_recall, strict=True):
+            if params["model"] not in best or mean > best[params["model"]]["mean_recall"]:
+                best[params["model"]] = {**params, "mean_recall": mean}
+        _report(spark, "balanced_refits", best)
+        train, test = _balanced_vectors(mf, mf.train, mf.test)
+        logreg = MD.probability_of_churn(MD.fit_logistic(train, best["logreg"]["C"]).transform(test))
+        held_out = [_svm_margins(tr, va, best["svm"]).select("label", "margin") for tr, va in _balanced_folds(spark, base)]
+        a, b = MD.platt_fit(reduce(DataFrame.unionByName, held_out))
+        svm = MD.platt_apply(_svm_margins(train, test, best["svm"]), a, b)
+        parts = [rows.select(F.lit(name).alias("model"), spec.KEY, "label",
+                             (F.col("score") >= 0.5).cast("int").alias("prediction"), "score")
+                 for name, rows in (("logreg", logreg), ("svm", svm))]
+        return parts[0].unionByName(parts[1]).checkpoint()
+    return _memo(spark, base, "balanced_refits", build)
+
+
+def trained_model_curves(spark: SparkSession, base: str) -> DataFrame:
+    """ROC and precision-recall points of the models trained here on the hold-out customers.
+
+    The segment rule has only hard predictions, so it gets no precision-recall curve.
+    """
+    boosted = boosted_trees_fit(spark, base).select(F.lit("boosted").alias("model"), "label", "score")
+    rule = segment_rule_predictions(spark, base).select(F.lit("segment_rule").alias("model"), "label",
+                                                        F.col("prediction").cast("double").alias("score"))
+    scores = boosted.unionByName(balanced_refits(spark, base).select("model", "label", "score")).checkpoint()
+    roc = M.roc_curve(scores.unionByName(rule)).select(
+        "model", F.lit("roc").alias("curve"), "point", "threshold", F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    pr = M.pr_curve(scores).select(
+        "model", F.lit("pr").alias("curve"), "point", "threshold", F.col("recall").alias("x"), F.col("precision").alias("y"))
+    return roc.unionByName(pr)
+
+
 # ---------------------------------------------------------------- segment rule
 
 def segment_rule_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -436,7 +521,7 @@ def dashboard_performance(spark: SparkSession, base: str) -> DataFrame:
     preds = (lr.unionByName(svm).withColumn("prediction", F.when(F.col("score") >= 0.5, 1).otherwise(0))
              .withColumnRenamed(spec.KEY, "id"))
     counts = M.confusion_counts(preds)
-    return (M.binary_metrics(counts).join(M.roc_auc(preds), "model").join(M.average_precision(preds), "model")
+    return (M.binary_metrics(counts).join(M.curve_areas(preds), "model")
             .select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "average_precision"))
 
 

@@ -105,3 +105,7 @@ def manifest(spark: SparkSession, base: str) -> DataFrame:
 
 def locale_values(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "locale_values")
+
+
+def cancellations(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "cancellations")

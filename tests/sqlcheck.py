@@ -31,8 +31,16 @@ def normalized_rows(rows) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Whether normalized rows agree; numbers on either side of a rounding step may differ by that step."""
+    def same(a, b) -> bool:
+        return abs(a - b) < 1.5e-6 if isinstance(a, float) and isinstance(b, float) else a == b
+    return len(got) == len(expected) and all(
+        len(g) == len(e) and all(map(same, g, e)) for g, e in zip(got, expected, strict=True))
+
+
 def duck_rows(sql: str, base: str, tables=("subscriber_accounts", "scoring_requests", "churn_predictions",
-                                           "feature_manifest", "locale_values")):
+                                           "feature_manifest", "locale_values", "cancellations")):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -152,12 +152,12 @@ def test_smote_counts_and_interpolation(spark):
 def test_curves_small(spark):
     df = spark.createDataFrame([("m", "a", 0, 0, 0.1), ("m", "b", 0, 1, 0.4), ("m", "c", 1, 0, 0.35),
                                 ("m", "d", 1, 1, 0.8)], "model string, id string, label int, prediction int, score double")
-    assert M.roc_auc(df).first().roc_auc == pytest.approx(0.75)
-    assert M.average_precision(df).first().average_precision == pytest.approx(5 / 6)
+    assert M.curve_areas(df).first().roc_auc == pytest.approx(0.75)
+    assert M.curve_areas(df).first().average_precision == pytest.approx(5 / 6)
     roc = sorted((r.point, r.fpr, r.tpr) for r in M.roc_curve(df).collect())
     assert roc[0] == (0, 0.0, 0.0) and roc[-1][1:] == (1.0, 1.0)
     one_class = df.where("label = 1")
-    assert M.roc_auc(one_class).first().roc_auc is None
+    assert M.curve_areas(one_class).first().roc_auc is None
     assert M.roc_curve(one_class).count() == 0
 
 
