@@ -158,6 +158,12 @@ def apply_target_encoding(rows: DataFrame, means: DataFrame, global_mean: float,
 
 # ---------------------------------------------------------------- mutual information
 
+def _edges_reached(value: Column, edges: Sequence[float]) -> Column:
+    """How many of the edges are at most ``value``; null for null."""
+    reached = F.filter(F.array(*[F.lit(e) for e in edges]).cast("array<double>"), lambda e: e <= value)
+    return F.when(value.isNotNull(), F.size(reached))
+
+
 def mutual_information(df: DataFrame, features: Sequence[str], continuous: Sequence[str],
                        label: str = "label", bins: int = 10) -> DataFrame:
     """Plug-in mutual information (nats) of each feature with the label.
@@ -181,9 +187,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], continuous: Seque
         edges: dict[str, list[float]] = {c: [] for c in continuous}
         for r in sums.where("x IS NOT NULL").groupBy("feature", number.alias("bin")).agg(F.min("x").alias("x")).collect():
             edges[r["feature"]].append(r["x"])
-        for c, lower in edges.items():
-            starts = F.array(*[F.lit(x) for x in lower]).cast("array<double>")
-            values[c] = F.when(F.col(c).isNotNull(), F.size(F.filter(starts, lambda e, c=c: e <= F.col(c))))
+        values |= {c: _edges_reached(F.col(c), lower) for c, lower in edges.items()}
     long = df.select(F.col(label).alias("y"), unpivoted(values)).select("_f.feature", "_f.x", "y")
     joint = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
     # Marginals are small aggregated tables (one row per feature value or label).
