@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, min_matc
     members = signed.select("id", "n_shingles", "digest")
     first = members.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     copies = first.where("n > 1").select("digest", "first")
-    repeats = (members.join(copies, "digest").where("id > first").select("id", "first")).distinct().checkpoint()
+    # While the groups of copies are few, a group with very many copies is never brought together.
+    repeats = members.join(checked_small(copies), "digest").where("id > first").select("id", "first").distinct().checkpoint()
     classes = signed.where("digest is not null and id is not null").join(repeats, "id", "left_anti")
 
     prefix = F.slice("signature", 1, COORDINATES - min_matches + 1)
