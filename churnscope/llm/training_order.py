@@ -12,14 +12,17 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.packing import default_tokenizer, load_encoding
 from churnscope.llm.texts import mix64, seeded
 from churnscope.session import work_dir
 from churnscope.sources.tables import read_table
@@ -28,6 +31,8 @@ SEQUENCE_IDS = 4096
 SHARD_SEQUENCES = 8192
 END_ID = b"\xff"  # never occurs in UTF-8, nor does the padding
 PAD_ID = b"\xfe"
+TOKEN_BYTES = 4
+TOKEN_PAD = b"\xff" * TOKEN_BYTES  # above every id of a tokenizer
 _ROUNDS = 4
 _INDEX = "slot long, sequence_id long, shard int, position long, ids_crc32 long, doc_ids array<long>"
 _INDEX_COLUMNS = [column.split()[0] for column in _INDEX.split(", ")]
@@ -164,8 +169,38 @@ def write_training_order(streams: DataFrame, folder: str, key: int, id_bytes: in
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def byte_training_order(spark: SparkSession, base: str) -> DataFrame:
-    """All documents as UTF-8 byte ids, each with an end id, written in training order."""
-    docs = read_table(spark, base, "documents")
-    ids = F.concat(F.coalesce("text", F.lit("")).cast("binary"), F.lit(END_ID))
-    return write_training_order(docs.select("doc_id", ids.alias("ids")), work_dir(spark, "training-order"), key=20_231)
+@lru_cache(maxsize=1)
+def _encoding(path: str) -> tiktoken.Encoding:
+    return load_encoding(path)
+
+
+def token_streams(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The token ids of each document (doc_id, text) as (doc_id, ids), little-endian with 32 bits each.
+
+    The tokenizer's end id follows each document and stands nowhere else: its name
+    in a text is ordinary text.  A null text counts as an empty one.
+    """
+    @F.pandas_udf("binary")
+    def ids(texts: pd.Series) -> pd.Series:
+        encoding = _encoding(tokenizer)
+        end = encoding.eot_token.to_bytes(TOKEN_BYTES, "little")
+        return pd.Series([encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() + end for t in texts],
+                         dtype=object)
+    return docs.select("doc_id", ids(F.coalesce("text", F.lit(""))).alias("ids"))
+
+
+def write_token_order(docs: DataFrame, folder: str, key: int, tokenizer: str) -> DataFrame:
+    """Tokenise the documents and write them below ``folder`` as ``write_training_order`` does.
+
+    Texts are tokenised once: their ids are stored first, then counted and cut from there.
+    """
+    spark = docs.sparkSession
+    stored = f"{work_dir(spark, 'token-ids')}/ids"
+    streams = token_streams(docs, tokenizer)
+    streams.write.option("compression", "zstd").parquet(stored)
+    return write_training_order(spark.read.schema(streams.schema).parquet(stored), folder, key, TOKEN_BYTES, TOKEN_PAD)
+
+
+def token_training_order(spark: SparkSession, base: str) -> DataFrame:
+    """All documents' token ids, each with an end id, written in training order."""
+    return write_token_order(read_table(spark, base, "documents"), work_dir(spark, "training-order"), 20_231, default_tokenizer())

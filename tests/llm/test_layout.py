@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from churnscope.llm.mixing import _sized, mixing_plan, mixture, split_quotas, target_sizes
 from churnscope.llm.packing import CONTEXTS, default_tokenizer, pack_documents
 from churnscope.llm.sharding import contiguous_shards, cut_points
-from churnscope.llm.training_order import END_ID, PAD_ID, SEQUENCE_IDS, read_slots, sequences_at, slots_of, write_training_order
+from churnscope.llm.training_order import (END_ID, PAD_ID, SEQUENCE_IDS, TOKEN_BYTES, TOKEN_PAD, read_slots, sequences_at,
+                                           slots_of, write_token_order, write_training_order)
 from churnscope.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string, size string"
@@ -130,3 +131,20 @@ def test_training_order_round_trip(spark, rows):
     assert set(slots[at.slot]) == {ord("x")}
     empty = spark.createDataFrame([], "doc_id long, ids binary")
     assert write_training_order(empty, work_dir(spark, "order-test"), 5).count() == 0
+
+
+def test_training_order_holds_token_ids(spark, rows):
+    rows = [*rows, (7, "made up: <|endoftext|> within a text", None, None, 0, None, None)]
+    path, folder = default_tokenizer(), work_dir(spark, "order-test")
+    index = write_token_order(spark.createDataFrame(rows, DOCS).repartition(3), folder, 5, path).collect()
+    slots = list(read_slots(folder, 0, 10**6, TOKEN_BYTES))
+    assert len(slots) == len(index) > 3 and all(zlib.crc32(slots[r.slot]) == r.ids_crc32 for r in index)
+    stream = np.frombuffer(b"".join(slots[r.slot] for r in sorted(index, key=lambda r: r.sequence_id)), "<u4")
+    stream = stream[stream != int.from_bytes(TOKEN_PAD, "little")]
+    reference = Tokenizer.from_file(path)
+    reference.encode_special_tokens = True
+    end = reference.token_to_id("<|endoftext|>")
+    ends = np.flatnonzero(stream == end) + 1
+    assert ends[-1] == len(stream)
+    got = Counter(tuple(part.tolist()) for part in np.split(stream, ends)[:-1])
+    assert got == Counter((*reference.encode(r[1] or "", add_special_tokens=False).ids, end) for r in rows)
