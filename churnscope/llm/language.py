@@ -3,8 +3,11 @@
 Each letter with its neighbours is hashed to an embedding; a text is the mean of
 its embeddings and a linear layer scores the languages.  The model is trained by
 stochastic gradient descent on a bounded sample.  A part of the sample that is
-not trained on sets the temperature of the probabilities and the limit below
-which a text is rejected.
+not trained on sets the temperature of the probabilities.
+
+Probabilities only compare the learned languages.  Whether a text is in one of them
+at all follows from how usual its subwords are there.  The limit lies between texts
+seen by their own language and the same texts seen by the other languages alone.
 """
 
 from __future__ import annotations
@@ -40,41 +43,56 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Languages, each subword's score for them, and how far a score has to reach."""
+    """Languages, each subword's score and log frequency in them, and how usual a text's subwords have to be."""
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
     temperature: float = 1.0
-    least: float = 0.0
+    least: float = -np.inf
 
-    def logits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of each text and whether it has a letter."""
-        out, known = [np.zeros((0, len(self.languages)))], [np.zeros(0, bool)]
+    def logits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores of each text, its subwords' mean log frequency in each language, and whether it has a letter."""
+        none = np.zeros((0, len(self.languages)))
+        out, usual, known = [none], [none], [np.zeros(0, bool)]
         for lo, hi in text_blocks(texts):
             ids, starts = _features(texts[lo:hi])
             counts = np.diff(starts)
-            out.append(segment_sums(self.scores[ids], starts) / np.maximum(counts, 1)[:, None] + self.bias)
+            each = np.maximum(counts, 1)[:, None]
+            out.append(segment_sums(self.scores[ids], starts) / each + self.bias)
+            usual.append(segment_sums(self.usual[ids], starts) / each)
             known.append(counts > 0)
-        return np.concatenate(out), np.concatenate(known)
+        return np.concatenate(out), np.concatenate(usual), np.concatenate(known)
 
     def predict(self, texts: list[str]) -> pd.DataFrame:
         """(lang_pred, score, accepted) of each text."""
-        logits, known = self.logits(texts)
+        logits, usual, known = self.logits(texts)
         if not self.languages:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
         chances = _softmax(logits / self.temperature)
         best = np.array(self.languages, object)[chances.argmax(axis=1)]
         score = np.where(known, chances.max(axis=1), 0.0)
         return pd.DataFrame({"lang_pred": np.where(known, best, UNKNOWN), "score": score,
-                             "accepted": known & (score >= self.least)})
+                             "accepted": known & (usual.max(axis=1) >= self.least)})
+
+
+def _least_usual(usual: np.ndarray, truth: np.ndarray, model: LanguageModel) -> float:
+    """The limit for texts whose subwords are as ``usual`` in each language, ``truth`` being their own."""
+    own = np.quantile(usual.max(axis=1), WRONGLY_REJECTED)
+    if len(model.languages) > 1:
+        others = np.where(np.arange(len(model.languages)) == truth[:, None], -np.inf, usual).max(axis=1)
+        foreign = np.median(others)
+    else:
+        foreign = model.usual.mean()  # any subwords
+    return float(min(own, (own + foreign) / 2))
 
 
 def train(sample: pd.DataFrame, seed: int = 3) -> LanguageModel:
     """Fit (text, label) rows; every fifth row only calibrates.  No rows give a model that knows no language."""
     languages = sorted(sample["label"].unique())
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), np.zeros((BUCKETS, 0)))
     rng = np.random.default_rng(seed)
     truth = np.searchsorted(languages, sample["label"])
     calibrating = np.arange(len(sample)) % 5 == 4
@@ -94,18 +112,18 @@ def train(sample: pd.DataFrame, seed: int = 3) -> LanguageModel:
         error /= _BATCH
         vectors, layer = vectors - rate * x.T @ (error @ layer.T), layer - rate * hidden.T @ error
         bias = bias - 0.1 * rate * error.sum(axis=0)
-    model = LanguageModel(languages, (vectors @ layer).astype(np.float32), bias)
+    seen = np.ones((BUCKETS, len(languages)))
+    for i in np.flatnonzero(~calibrating):
+        seen[:, truth[i]] += np.bincount(bags[i], minlength=BUCKETS)
+    model = LanguageModel(languages, (vectors @ layer).astype(np.float32), bias, np.log(seen / seen.sum(axis=0)).astype(np.float32))
     if calibrating.any():
-        logits, known = model.logits([t for t, c in zip(texts, calibrating, strict=True) if c])
+        logits, usual, known = model.logits([t for t, c in zip(texts, calibrating, strict=True) if c])
         logits, right = logits[known], truth[calibrating][known]
         if len(right):
             rows = np.arange(len(right))
             loss = {t: -np.log(_softmax(logits / t)[rows, right] + 1e-12).mean() for t in np.geomspace(0.05, 5, 30)}
             model.temperature = float(min(loss, key=loss.get))
-            chances = _softmax(logits / model.temperature)
-            sure = chances.max(axis=1)[chances.argmax(axis=1) == right]
-            # Half the lowest score of a right prediction, but for a few outliers.
-            model.least = float(np.quantile(sure, WRONGLY_REJECTED)) / 2 if len(sure) else 0.0
+            model.least = _least_usual(usual[known], right, model)
     return model
 
 
@@ -113,8 +131,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language`` (lang_pred, score, accepted) to the documents, from the whole text alone.
 
     A text that is null or has no letter is ``UNKNOWN`` with score 0 and rejected;
-    so is one that scores below the model's limit, whose likeliest language is
-    given all the same.  An existing column of that name is replaced.
+    so is one whose subwords are too unusual in every learned language, whose
+    likeliest one is given all the same.  An existing column of that name is replaced.
     """
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -44,6 +44,17 @@ def test_language(spark, rows):
     assert language.documents_in_known_languages(spark, docs.limit(0), "").count() == 0
 
 
+def test_texts_in_an_unseen_language_are_rejected(spark, rows):
+    rng = random.Random(4)
+    foreign = [" ".join(rng.choices(["huomenna", "kylässä", "metsän", "joki", "yö"], k=rng.randint(8, 120))) for _ in range(50)]
+    for languages in (["en"], ["de", "en"]):
+        training = spark.createDataFrame([r for r in rows[:300] if r[2] in languages], DOCS)
+        model = language.fit(training, training.where("doc_id % 3 <> 1"))
+        assert not model.predict(foreign)["accepted"].any()
+        clean = [text for i, text, lang, *_ in rows[:300] if i % 3 == 1 and lang in languages]
+        assert model.predict(clean)["accepted"].all()
+
+
 def test_quality(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(300)] + [(5000, 1), (7, None)], "doc_id long, quality int")
