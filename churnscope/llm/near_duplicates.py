@@ -198,6 +198,20 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest doc_id.
+
+    A document without a doc_id takes part under a number made from its text, above
+    2**62, so one with a doc_id is kept rather than it.  Rows that repeat both
+    the doc_id and the text are reduced to one.
+    """
+    text = F.coalesce("text", F.lit(""))
+    made = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = docs.withColumns({"_id": F.when(F.col("doc_id").isNull(), made).otherwise(F.col("doc_id").cast("long")),
+                              "_text": F.md5(text.cast("binary"))})
+    gone = near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_id"))
+    left = keyed.join(gone, "_id", "left_anti")
+    # Only rows that occur more than once are moved.
+    repeated = checked_small(keyed.groupBy("_id", "_text").count().where("count > 1").select("_id", "_text"))
+    once = left.join(repeated, ["_id", "_text"], "left_anti")
+    again = left.join(repeated, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
+    return once.select(docs.columns).unionByName(again.select(docs.columns))

@@ -68,6 +68,16 @@ def test_one_document_of_a_group_stays(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, _, _, kept in brute_force(rows, 5, 80) if kept}
 
 
+def test_repeated_rows_and_missing_ids_leave_one_document(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, words), (None, words),
+             (None, words + " end"), (3, "x y"), (3, "x y"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, None, "s", None, "clash") for i, t in texts], DOCS).repartition(4)
+    left = [(r.doc_id, r.text) for r in without_near_duplicates(spark, docs, "").collect()]
+    assert sorted((i, t) for i, t in left if i) == [(1, "a b c d e f"), (3, "x y"), (4, ""), (5, None)]
+    assert len(left) == 5 and [t for i, t in left if i is None][0] in (words, words + " end")
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (205, 201), (205, 203)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
