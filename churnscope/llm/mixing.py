@@ -113,7 +113,9 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 def mixture(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
     """The mixed documents with all their columns, repeated as often as the mix takes them.
 
-    Rows stand in random order within each output shard.  A text's size is its
+    Every output shard fills as many partitions as any other, one shard after the
+    next, so its rows are written to files of their own.  They stand in random
+    order within each partition.  A text's size is its
     number of words; null and empty texts have none and come with their block.
     Equal seeds give equal mixes.  A table without words gives an empty mix.
     """
@@ -123,8 +125,9 @@ def mixture(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
                        _block(seed).alias("block"))
     taken = _with_plan(keys, plan).select("_doc", "doc_id", F.posexplode("shards").alias("_nth", "_shard"))
     order = F.xxhash64("doc_id", "_nth", F.lit(seed + 1))
-    mixed = (taken.withColumn("_order", order).repartition("_shard", F.pmod("_order", F.lit(64)))
-             .sortWithinPartitions("_shard", "_order"))
+    pieces = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    place = F.col("_shard") * pieces + F.pmod("_order", F.lit(pieces))
+    mixed = taken.withColumn("_order", order).repartitionById(shards * pieces, place.cast("int")).sortWithinPartitions("_order")
     return mixed.select(*[F.col("_doc")[c].alias(n) for c, n in zip(docs.columns, names, strict=True)]).toDF(*docs.columns)
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnscope.llm.mixing import _sized, mixing_plan, mixture, split_quotas, target_sizes
@@ -85,6 +86,16 @@ def test_mixture_takes_what_the_plan_says(spark, rows):
     assert mixture(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_mixture_keeps_its_shards_apart(spark, rows):
+    docs = spark.createDataFrame(rows, DOCS)
+    sized = _sized(docs, 1)
+    takes = {(r.source, r.block): r.shards for r in mixing_plan(sized, 4).collect()}
+    planned = Counter((shard, r.doc_id) for r in sized.collect() for shard in takes[r.source, r.block])
+    # Two of the session's eight shuffle partitions for each shard.
+    mixed = mixture(docs, 4).select((F.spark_partition_id() / 2).cast("int").alias("shard"), "doc_id")
+    assert Counter((r.shard, r.doc_id) for r in mixed.collect()) == planned
+
+
 def test_packed_ids_are_whole(spark, rows):
     path = default_tokenizer()
     got = pack_documents(spark.createDataFrame(rows, DOCS).repartition(3), path).collect()
