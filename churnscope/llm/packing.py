@@ -7,7 +7,8 @@ its gap is filled from the shorter ones, the last filler being cut to fit.
 Sequences of one context are counted off into steps with equally many tokens.
 
 Every task packs its own documents as it reads them, so nothing is shuffled and
-only what doesn't fill a window yet is held over to the next rows.
+only what doesn't fill a window yet is held over to the next rows.  The pieces are
+stored once, so that steps count on from task to task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.texts import text_blocks
+from churnscope.session import work_dir
 from churnscope.sources.tables import read_table
 
 CONTEXTS = (2048, 1024, 512, 256, 128, 64)
@@ -32,6 +34,7 @@ STEP_TOKENS = 64 * CONTEXTS[0]
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
            "context int, step_id long")
+_TASK_BITS = 33  # from here on, a sequence_id holds its task
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
@@ -53,8 +56,8 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 class Packer:
     """Packs pieces (document number, start, length) as they come; see the module's text."""
 
-    def __init__(self, contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS) -> None:
-        self.contexts, self.step_tokens = sorted(contexts), step_tokens
+    def __init__(self, contexts: tuple[int, ...] = CONTEXTS) -> None:
+        self.contexts = sorted(contexts)
         self.waiting: list[tuple[int, int, int]] = []  # (length, document, start), shortest first
         self.sequences = 0
         self.packed = dict.fromkeys(contexts, 0)
@@ -63,11 +66,9 @@ class Packer:
         return next(c for c in self.contexts if c >= length)
 
     def _close(self, context: int, pieces: list[tuple[int, int, int]]) -> Iterator[tuple]:
-        per_step = max(1, self.step_tokens // context)
-        step = (self.packed[context] // per_step) * len(self.contexts) + self.contexts.index(context)
         offset = 0
         for length, document, start in pieces:
-            yield document, start, length, self.sequences, offset, context, step
+            yield document, start, length, self.sequences, offset, context, self.packed[context]
             offset += length
         self.sequences += 1
         self.packed[context] += 1
@@ -107,14 +108,14 @@ class Packer:
 def _packed(path: str, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, packer = load_encoding(path), Packer()
-        base = TaskContext.get().partitionId() << 33
+        base = TaskContext.get().partitionId() << _TASK_BITS
         held: dict[int, tuple] = {}  # doc_id and ids of the documents that are not fully packed
         number = 0
 
         def frame(pieces: Iterator[tuple]) -> pd.DataFrame:
             rows = [(held[d][0], start, length, held[d][1][start:start + length].tobytes(), len(held[d][1]),
-                     base + sequence, offset, context, base + step)
-                    for d, start, length, sequence, offset, context, step in pieces]
+                     base + sequence, offset, context, nth)
+                    for d, start, length, sequence, offset, context, nth in pieces]
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in _PIECES.split(", ")])
             return out.astype({"doc_id": "Int64"})
 
@@ -135,6 +136,31 @@ def _packed(path: str, end: int):
     return run
 
 
+def _pieces(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
+    """The packed pieces; step_id still numbers a task's sequences of one context."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(_packed(tokenizer, end), _PIECES)
+
+
+def _with_steps(pieces: DataFrame) -> DataFrame:
+    """Store the pieces and number their steps over all tasks, so only the last step of each context is short."""
+    spark = pieces.sparkSession
+    folder = f"{work_dir(spark, 'packed')}/pieces"
+    pieces.write.option("compression", "zstd").parquet(folder)
+    stored = spark.read.schema(pieces.schema).parquet(folder)
+    task = F.shiftright("sequence_id", _TASK_BITS)
+    counts = stored.groupBy(task.alias("task"), "context").agg((F.max("step_id") + 1).alias("sequences")).collect()
+    before, rows = dict.fromkeys(CONTEXTS, 0), []
+    for r in sorted(counts):
+        rows.append((r.task, r.context, before[r.context], STEP_TOKENS // r.context, CONTEXTS.index(r.context)))
+        before[r.context] += r.sequences
+    # At most one row for each task and context.
+    offsets = F.broadcast(spark.createDataFrame(rows, "_task long, _context int, _before long, _per_step long, _place long"))
+    step = F.expr(f"(_before + step_id) div _per_step * {len(CONTEXTS)} + _place")
+    return (stored.join(offsets, (task == F.col("_task")) & (F.col("context") == F.col("_context")))
+            .withColumn("step_id", step).select(pieces.columns))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
     """Pack the documents (doc_id, text), each followed by the id ``end``, into sequences.
 
@@ -146,8 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
     doc_ids are kept.  Other columns are not read.  ``tokenizer`` is the path of
     a byte-level BPE file that every executor can read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(_packed(tokenizer, end), _PIECES)
+    return _with_steps(_pieces(docs, tokenizer, end))
 
 
 def default_tokenizer() -> str:
@@ -156,9 +181,9 @@ def default_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents in sequences of up to 2,048 tokens, with a checksum of each piece's ids."""
-    pieces = pack_documents(read_table(spark, base, "documents"), default_tokenizer())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-                         "offset", "context", "step_id")
+    pieces = _pieces(read_table(spark, base, "documents"), default_tokenizer())
+    return _with_steps(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                                     "sequence_id", "offset", "context", "step_id"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

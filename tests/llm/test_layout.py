@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnscope.llm.mixing import _sized, mixing_plan, mixture, split_quotas, target_sizes
-from churnscope.llm.packing import CONTEXTS, default_tokenizer, pack_documents
+from churnscope.llm.packing import CONTEXTS, STEP_TOKENS, default_tokenizer, pack_documents
 from churnscope.llm.sharding import contiguous_shards, cut_points
 from churnscope.llm.training_order import (END_ID, PAD_ID, SEQUENCE_IDS, TOKEN_BYTES, TOKEN_PAD, read_slots, sequences_at,
                                            slots_of, write_token_order, write_training_order)
@@ -121,6 +121,17 @@ def test_packed_ids_are_whole(spark, rows):
     assert pack_documents(spark.createDataFrame([], DOCS), path).count() == 0
 
 
+def test_only_the_last_step_of_a_context_is_short(spark, rows):
+    got = pack_documents(spark.createDataFrame(rows, DOCS).repartition(12), default_tokenizer())
+    steps = defaultdict(Counter)
+    for r in got.select("context", "step_id", "sequence_id").distinct().collect():
+        steps[r.context][r.step_id] += r.context
+    assert len(steps[CONTEXTS[0]]) > 2
+    for sizes in steps.values():
+        assert all(sizes[step] == STEP_TOKENS for step in sorted(sizes)[:-1]) and max(sizes.values()) <= STEP_TOKENS
+    assert len(set().union(*steps.values())) == sum(map(len, steps.values()))
+
+
 def test_slots_are_a_permutation():
     for n in (1, 2, 3, 100, 4097):
         slots = slots_of(np.arange(n), n, 9)
