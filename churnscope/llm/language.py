@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.samples import fold, labelled_sample
+from churnscope.llm.samples import fit_in_task, fold, labelled_sample
 from churnscope.llm.texts import letters, segment_sums, subwords, text_blocks
 from churnscope.sources.tables import read_table
 
@@ -127,22 +127,27 @@ def train(sample: pd.DataFrame, seed: int = 3) -> LanguageModel:
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language`` (lang_pred, score, accepted) to the documents, from the whole text alone.
+def language_of(text: str, model: LanguageModel) -> Column:
+    """The language (lang_pred, score, accepted) of the whole texts in a column.
 
     A text that is null or has no letter is ``UNKNOWN`` with score 0 and rejected;
     so is one whose subwords are too unusual in every learned language, whose
-    likeliest one is given all the same.  An existing column of that name is replaced.
+    likeliest one is given all the same.
     """
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return model.predict(texts.tolist())
-    return docs.withColumn("language", predict(F.coalesce("text", F.lit(""))))
+    return predict(F.coalesce(text, F.lit("")))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``language`` to the documents; an existing column of that name is replaced."""
+    return docs.withColumn("language", language_of("text", model))
 
 
 def fit(docs: DataFrame, training: DataFrame) -> LanguageModel:
     """Fit a model on a sample of the ``training`` documents (doc_id, lang), which are among ``docs``."""
-    return train(labelled_sample(docs, training.select("doc_id", F.col("lang").alias("label")), SAMPLE_PER_LANGUAGE))
+    return fit_in_task(labelled_sample(docs, training.select("doc_id", F.col("lang").alias("label")), SAMPLE_PER_LANGUAGE), train)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -155,4 +160,4 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents whose language is recognised."""
-    return identify_languages(docs, fit(docs, docs)).where("language.accepted").select(docs.columns)
+    return docs.where(language_of("text", fit(docs, docs))["accepted"])

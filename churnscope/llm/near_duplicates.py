@@ -206,12 +206,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
     """
     text = F.coalesce("text", F.lit(""))
     made = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    keyed = docs.withColumns({"_id": F.when(F.col("doc_id").isNull(), made).otherwise(F.col("doc_id").cast("long")),
-                              "_text": F.md5(text.cast("binary"))})
-    gone = near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_id"))
+    keyed = docs.select(F.when(F.col("doc_id").isNull(), made).otherwise(F.col("doc_id").cast("long")).alias("_id"),
+                        F.md5(text.cast("binary")).alias("_text"), F.struct("*").alias("document"))
+    gone = (near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "document.text")).where("not kept")
+            .select(F.col("doc_id").alias("_id")))
     left = keyed.join(gone, "_id", "left_anti")
     # Only rows that occur more than once are moved.
     repeated = checked_small(keyed.groupBy("_id", "_text").count().where("count > 1").select("_id", "_text"))
     once = left.join(repeated, ["_id", "_text"], "left_anti")
     again = left.join(repeated, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
-    return once.select(docs.columns).unionByName(again.select(docs.columns))
+    return once.unionByName(again).select("document.*")

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.samples import fold, labelled_sample
+from churnscope.llm.samples import fit_in_task, fold, labelled_sample
 from churnscope.llm.texts import code_points, text_blocks, word_hashes
 from churnscope.sources.tables import read_table
 
@@ -91,20 +91,22 @@ def train(sample: pd.DataFrame) -> QualityModel:
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``quality_score``, 0 to 1, to the documents, from the whole text alone.
-
-    Null texts count as empty ones.  An existing column of that name is replaced.
-    """
+def quality_of(text: str, model: QualityModel) -> Column:
+    """The quality, 0 to 1, of the whole texts in a column; null texts count as empty ones."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts.tolist()))
-    return docs.withColumn("quality_score", score(F.coalesce("text", F.lit(""))))
+    return score(F.coalesce(text, F.lit("")))
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add ``quality_score`` to the documents; an existing column of that name is replaced."""
+    return docs.withColumn("quality_score", quality_of("text", model))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit a model on a sample of the documents that ``labels`` (doc_id, quality) marks."""
-    return train(labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")), SAMPLE_PER_LABEL))
+    return fit_in_task(labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")), SAMPLE_PER_LABEL), train)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -119,4 +121,4 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def documents_of_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents that are likelier good than not."""
     model = fit(docs, read_table(spark, base, "labels"))
-    return score_quality(docs, model).where("quality_score >= 0.5").select(docs.columns)
+    return docs.where(quality_of("text", model) >= 0.5)

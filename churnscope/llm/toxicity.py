@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.samples import fold, labelled_sample
+from churnscope.llm.samples import fit_in_task, fold, labelled_sample
 from churnscope.llm.texts import letters, span_hashes, subwords, text_blocks
 from churnscope.sources.tables import read_table
 
@@ -268,7 +268,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document, by a network trained on four of five folds."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels").where(fold(5) != 0)
-    model = train(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), SAMPLE_PER_LABEL))
+    model = fit_in_task(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), SAMPLE_PER_LABEL), train)
     return score_toxicity(docs, model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

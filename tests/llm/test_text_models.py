@@ -10,7 +10,7 @@ import pytest
 from churnscope.llm import language, quality, toxicity
 from churnscope.llm.fingerprints import fingerprint, fingerprint_texts, likeness, phrase_lengths
 from churnscope.llm.neighbours import nearest
-from churnscope.llm.samples import labelled_sample
+from churnscope.llm.samples import fit_in_task, labelled_sample
 
 DOCS = "doc_id long, text string, lang string, score double, label string"
 WORDS = {"en": ["the", "house", "with", "river", "thing"], "de": ["der", "schule", "nicht", "über", "auch"]}
@@ -69,13 +69,13 @@ def test_quality(spark, rows):
 def test_toxicity(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, label int").where("doc_id % 3 <> 1")
-    model = toxicity.train(labelled_sample(docs, labels, 1000))
+    model = fit_in_task(labelled_sample(docs, labels, 1000), toxicity.train)
     got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
     assert all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[i] >= 0.5) == (i % 5 == 0) for i in range(300) if i % 3 == 1]) > 0.95
     # The last words of a very long text count as much as the first.
     assert model.score(["the river " * 20_000 + "grumblefoot"])[0] > model.score(["the river " * 20_000])[0]
-    alike = toxicity.train(labelled_sample(docs, labels.limit(0), 1000))
+    alike = fit_in_task(labelled_sample(docs, labels.limit(0), 1000), toxicity.train)
     assert len(set(alike.score(["a", "", "b c"]))) == 1
 
 
