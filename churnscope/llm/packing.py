@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from churnscope.llm.texts import text_blocks
 from churnscope.session import work_dir
@@ -53,6 +54,30 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Turns texts into the ids of a ``tokenizers`` JSON file, with the faster of the two libraries.
+
+    That one gives up on about a million white-space characters in a row; such a
+    text goes to the other, which gives the same ids.  With ``names_as_text`` the
+    name of a special token in a text is ordinary text.
+    """
+
+    def __init__(self, path: str, names_as_text: bool = False) -> None:
+        self.path, self.names_as_text = path, names_as_text
+        self.fast = load_encoding(path)
+        self._special = set() if names_as_text else "all"
+        self._thorough: Tokenizer | None = None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
+        except ValueError:
+            if self._thorough is None:
+                self._thorough = Tokenizer.from_file(self.path)
+                self._thorough.encode_special_tokens = self.names_as_text
+            return np.array(self._thorough.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Packer:
     """Packs pieces (document number, start, length) as they come; see the module's text."""
 
@@ -107,7 +132,7 @@ class Packer:
 
 def _packed(path: str, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, packer = load_encoding(path), Packer()
+        encoder, packer = TextEncoder(path), Packer()
         base = TaskContext.get().partitionId() << _TASK_BITS
         held: dict[int, tuple] = {}  # doc_id and ids of the documents that are not fully packed
         number = 0
@@ -124,9 +149,8 @@ def _packed(path: str, end: int):
             for lo, hi in text_blocks(texts):
                 pieces = []
                 for key, text in zip(keys[lo:hi], texts[lo:hi], strict=True):
-                    ids = encoding.encode(text, allowed_special="all")
-                    ids.append(end)
-                    held[number] = key, np.array(ids, "<u4")
+                    ids = np.append(encoder.ids(text), np.uint32(end))
+                    held[number] = key, ids.astype("<u4", copy=False)
                     pieces += packer.add(number, len(ids))
                     number += 1
                 pieces += packer.pack()

@@ -9,6 +9,7 @@ reader finds a slot by seeking, reads on sequentially and resumes anywhere.
 
 from __future__ import annotations
 
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -16,13 +17,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.packing import default_tokenizer, load_encoding
+from churnscope.llm.files import shared_address
+from churnscope.llm.packing import TextEncoder, default_tokenizer
 from churnscope.llm.texts import mix64, seeded
 from churnscope.session import work_dir
 from churnscope.sources.tables import read_table
@@ -31,8 +33,6 @@ SEQUENCE_IDS = 4096
 SHARD_SEQUENCES = 8192
 END_ID = b"\xff"  # never occurs in UTF-8, nor does the padding
 PAD_ID = b"\xfe"
-TOKEN_BYTES = 4
-TOKEN_PAD = b"\xff" * TOKEN_BYTES  # above every id of a tokenizer
 _ROUNDS = 4
 _INDEX = "slot long, sequence_id long, shard int, position long, ids_crc32 long, doc_ids array<long>"
 _INDEX_COLUMNS = [column.split()[0] for column in _INDEX.split(", ")]
@@ -97,7 +97,7 @@ def _cut(sizes: dict[int, int], offsets: dict[int, int], n: int, key: int, strid
         def frame(rows: list[tuple]) -> pd.DataFrame:
             out = pd.DataFrame(rows, columns=["sequence_id", "ids", "doc_ids"])
             slots = slots_of(out["sequence_id"].to_numpy(np.int64), n, key)
-            return out.assign(slot=slots, shard=slots // SHARD_SEQUENCES)
+            return out.assign(slot=slots, shard=slots // SHARD_SEQUENCES, ids=[pa.compress(x, "zstd", asbytes=True) for x in out["ids"]])
 
         for rows in batches:
             done = []
@@ -130,10 +130,12 @@ def _written(folder: str, stride: int):
                 system, path = _shard_file(folder, int(rows["shard"].iloc[0]))
                 temporary = f"{path}.{uuid.uuid4().hex}"
                 out = system.open_output_stream(temporary)
-            for ids in rows["ids"]:
+            checksums = []
+            for packed in rows["ids"]:
+                ids = pa.decompress(packed, stride, "zstd", asbytes=True)
                 out.write(ids)
-            yield rows.assign(position=rows["slot"] % SHARD_SEQUENCES * stride,
-                              ids_crc32=[zlib.crc32(ids) for ids in rows["ids"]])[_INDEX_COLUMNS]
+                checksums.append(zlib.crc32(ids))
+            yield rows.assign(position=rows["slot"] % SHARD_SEQUENCES * stride, ids_crc32=checksums)[_INDEX_COLUMNS]
         if out is not None:
             out.close()
             system.move(temporary, path)
@@ -150,7 +152,7 @@ def write_training_order(streams: DataFrame, folder: str, key: int, id_bytes: in
 
     Null ids add nothing; null doc_ids are left out of the lists, and repeated
     ones are kept.  Other columns are not read.  The documents are read twice,
-    first to count their ids, and moved once.  Both passes must meet them in the
+    first to count their ids, and moved once, compressed.  Both passes must meet them in the
     same tasks, as the scan of a table does; the second one checks that.  Shards
     get their name when they are complete, so a repeated task does no harm.
     """
@@ -165,40 +167,47 @@ def write_training_order(streams: DataFrame, folder: str, key: int, id_bytes: in
     sequences = streams.mapInPandas(_cut(sizes, offsets, n, key, stride, pad),
                                     "sequence_id long, ids binary, doc_ids array<long>, slot long, shard int")
     shards = sequences.repartitionById(max(1, -(-n // SHARD_SEQUENCES)), F.col("shard")).sortWithinPartitions("slot")
-    shards.mapInPandas(_written(folder, stride), _INDEX).write.parquet(f"{folder}/index")
+    shards.mapInPandas(_written(shared_address(spark, folder), stride), _INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
 @lru_cache(maxsize=1)
-def _encoding(path: str) -> tiktoken.Encoding:
-    return load_encoding(path)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path, names_as_text=True)
 
 
-def token_streams(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The token ids of each document (doc_id, text) as (doc_id, ids), little-endian with 32 bits each.
+def id_width(tokenizer: str) -> int:
+    """Bytes of one token id: 2 while the vocabulary leaves room for the padding id, else 4."""
+    with open(tokenizer, encoding="utf-8") as file:
+        content = json.load(file)
+    return 2 if max([*content["model"]["vocab"].values(), *(t["id"] for t in content["added_tokens"])]) < 0xFFFF else 4
+
+
+def token_streams(docs: DataFrame, tokenizer: str, id_bytes: int) -> DataFrame:
+    """The token ids of each document (doc_id, text) as (doc_id, ids), little-endian with ``id_bytes`` each.
 
     The tokenizer's end id follows each document and stands nowhere else: its name
     in a text is ordinary text.  A null text counts as an empty one.
     """
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        encoding = _encoding(tokenizer)
-        end = encoding.eot_token.to_bytes(TOKEN_BYTES, "little")
-        return pd.Series([encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() + end for t in texts],
-                         dtype=object)
+        encoder = _encoder(tokenizer)
+        end = encoder.fast.eot_token.to_bytes(id_bytes, "little")
+        return pd.Series([encoder.ids(t).astype(f"<u{id_bytes}").tobytes() + end for t in texts], dtype=object)
     return docs.select("doc_id", ids(F.coalesce("text", F.lit(""))).alias("ids"))
 
 
 def write_token_order(docs: DataFrame, folder: str, key: int, tokenizer: str) -> DataFrame:
     """Tokenise the documents and write them below ``folder`` as ``write_training_order`` does.
 
-    Texts are tokenised once: their ids are stored first, then counted and cut from there.
+    Texts are tokenised once: their ids are stored first, then counted and cut from
+    there.  Ids take ``id_width`` bytes, and one with all bits set fills up sequences.
     """
-    spark = docs.sparkSession
+    spark, width = docs.sparkSession, id_width(tokenizer)
     stored = f"{work_dir(spark, 'token-ids')}/ids"
-    streams = token_streams(docs, tokenizer)
+    streams = token_streams(docs, tokenizer, width)
     streams.write.option("compression", "zstd").parquet(stored)
-    return write_training_order(spark.read.schema(streams.schema).parquet(stored), folder, key, TOKEN_BYTES, TOKEN_PAD)
+    return write_training_order(spark.read.schema(streams.schema).parquet(stored), folder, key, width, b"\xff" * width)
 
 
 def token_training_order(spark: SparkSession, base: str) -> DataFrame:

@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from churnscope.llm import training_order
 from churnscope.llm.mixing import _sized, mixing_plan, mixture, split_quotas, target_sizes
 from churnscope.llm.packing import CONTEXTS, STEP_TOKENS, default_tokenizer, pack_documents
 from churnscope.llm.sharding import contiguous_shards, cut_points
-from churnscope.llm.training_order import (END_ID, PAD_ID, SEQUENCE_IDS, TOKEN_BYTES, TOKEN_PAD, read_slots, sequences_at,
-                                           slots_of, write_token_order, write_training_order)
+from churnscope.llm.training_order import (END_ID, PAD_ID, SEQUENCE_IDS, id_width, read_slots, sequences_at, slots_of,
+                                           write_token_order, write_training_order)
 from churnscope.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string, size string"
@@ -121,6 +122,18 @@ def test_packed_ids_are_whole(spark, rows):
     assert pack_documents(spark.createDataFrame([], DOCS), path).count() == 0
 
 
+def test_long_runs_of_white_space_are_packed(spark):
+    path = default_tokenizer()
+    texts = [" " * 2_000_000 + "end", "\n" * 2_000_000 + "end", "<|endoftext|> made up" + "\t" * 1_500_000]
+    got = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    pieces = defaultdict(dict)
+    for r in got.collect():
+        pieces[r.doc_id][r.start] = bytes(r.ids)
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[i][start] for start in sorted(pieces[i])), "<u4").tolist()
+        assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_only_the_last_step_of_a_context_is_short(spark, rows):
     got = pack_documents(spark.createDataFrame(rows, DOCS).repartition(12), default_tokenizer())
     steps = defaultdict(Counter)
@@ -155,14 +168,18 @@ def test_training_order_round_trip(spark, rows):
     assert write_training_order(empty, work_dir(spark, "order-test"), 5).count() == 0
 
 
-def test_training_order_holds_token_ids(spark, rows):
-    rows = [*rows, (7, "made up: <|endoftext|> within a text", None, None, 0, None, None)]
+@pytest.mark.parametrize("width", [2, 4])
+def test_training_order_holds_token_ids(spark, rows, monkeypatch, width):
+    assert id_width(default_tokenizer()) == 2
+    monkeypatch.setattr(training_order, "id_width", lambda _: width)
+    rows = [*rows, *((7 + i, text, None, None, 0, None, None) for i, text in enumerate(
+        ["made up: <|endoftext|> within a text", " " * 2_000_000 + "end", "\n" * 2_000_000 + "end"]))]
     path, folder = default_tokenizer(), work_dir(spark, "order-test")
     index = write_token_order(spark.createDataFrame(rows, DOCS).repartition(3), folder, 5, path).collect()
-    slots = list(read_slots(folder, 0, 10**6, TOKEN_BYTES))
+    slots = list(read_slots(folder, 0, 10**6, width))
     assert len(slots) == len(index) > 3 and all(zlib.crc32(slots[r.slot]) == r.ids_crc32 for r in index)
-    stream = np.frombuffer(b"".join(slots[r.slot] for r in sorted(index, key=lambda r: r.sequence_id)), "<u4")
-    stream = stream[stream != int.from_bytes(TOKEN_PAD, "little")]
+    stream = np.frombuffer(b"".join(slots[r.slot] for r in sorted(index, key=lambda r: r.sequence_id)), f"<u{width}")
+    stream = stream[stream != (1 << 8 * width) - 1]
     reference = Tokenizer.from_file(path)
     reference.encode_special_tokens = True
     end = reference.token_to_id("<|endoftext|>")
