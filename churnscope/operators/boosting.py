@@ -2,14 +2,18 @@
 
 Tuning needs dozens of fits on a few thousand rows each, where a distributed
 fit spends its time on starting jobs.  Here each fit is one Spark task that
-grows its trees on histograms.  The boosting follows MLlib's classifier (log
+grows its trees on histograms and returns them as small arrays; Spark then scores
+all held-out rows with them.  The boosting follows MLlib's classifier (log
 loss on labels of -1 and 1, a first tree of weight 1, splits by variance), so
 parameters chosen here suit the final MLlib fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -59,64 +63,110 @@ def _grow(binned: np.ndarray, target: np.ndarray, weight: np.ndarray, depth: int
     return levels, leaves
 
 
-def _apply(binned: np.ndarray, levels: list[tuple], leaves: np.ndarray) -> np.ndarray:
-    node, rows = np.zeros(len(binned), np.int64), np.arange(len(binned))
-    for feature, cut in levels:
-        node = node * 2 + (binned[rows, feature[node]] > cut[node])
-    return leaves[node]
+@dataclass
+class Ensemble:
+    """Boosted trees of one depth as small arrays, which score rows anywhere.
 
+    Each tree has the feature and limit of every inner node, level by level, and
+    its leaves' values.  Rows above a node's limit go right.
+    """
 
-def staged_margins(x: np.ndarray, label: np.ndarray, wanted: np.ndarray, stages: Sequence[int], depth: int,
-                   rate: float, weight: float) -> dict[int, np.ndarray]:
-    """Margins of the ``wanted`` rows after each number of trees in ``stages``; above 0 is class 1."""
+    features: np.ndarray
+    limits: np.ndarray
+    leaves: np.ndarray
+
+    def staged_margins(self, x: np.ndarray, stages: Collection[int]) -> dict[int, np.ndarray]:
+        """Margins of the rows after each number of trees in ``stages``; above 0 is class 1."""
+        rows, total, out = np.arange(len(x)), np.zeros(len(x)), {}
+        depth = self.leaves.shape[1].bit_length() - 1
+        for number, (features, limits, leaves) in enumerate(zip(self.features, self.limits, self.leaves, strict=True), 1):
+            node = np.zeros(len(x), np.int64)
+            for level in range(depth):
+                at = (1 << level) - 1 + node
+                node = node * 2 + (x[rows, features[at]] > limits[at])
+            total = total + leaves[node]
+            if number in stages:
+                out[number] = total
+        return out
+
+
+def grow_ensemble(x: np.ndarray, label: np.ndarray, trees: int, depth: int, rate: float, weight: float) -> Ensemble:
+    """Boost ``trees`` trees on the rows, those of class 1 weighing ``weight``."""
     edges = [bin_edges(column) for column in x.T]
-    binned, other = (np.stack([np.searchsorted(e, c) for e, c in zip(edges, rows.T, strict=True)], axis=1)
-                     for rows in (x, wanted))
-    sign = 2.0 * label - 1
-    weights = np.where(label == 1, weight, 1.0)
-    margin, result, out = np.zeros(len(x)), np.zeros(len(wanted)), {}
-    for tree in range(max(stages)):
+    limits = np.full((x.shape[1], MAX_BINS + 1), np.inf)
+    for row, values in zip(limits, edges, strict=True):
+        row[:len(values)] = values
+    binned = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T, strict=True)], axis=1)
+    rows, sign, weights = np.arange(len(x)), 2.0 * label - 1, np.where(label == 1, weight, 1.0)
+    margin, grown = np.zeros(len(x)), []
+    for tree in range(trees):
         target = 4 * sign / (1 + np.exp(2 * sign * margin)) if tree else sign
         levels, leaves = _grow(binned, target, weights, depth)
-        step = rate if tree else 1.0
-        margin = margin + step * _apply(binned, levels, leaves)
-        result = result + step * _apply(other, levels, leaves)
-        if tree + 1 in stages:
-            out[tree + 1] = result
-    return out
+        leaves = leaves * (rate if tree else 1.0)
+        node = np.zeros(len(x), np.int64)
+        for feature, cut in levels:
+            node = node * 2 + (binned[rows, feature[node]] > cut[node])
+        margin = margin + leaves[node]
+        features, cuts = (np.concatenate(part) for part in zip(*levels, strict=True))
+        grown.append((features, limits[features, cuts], leaves))
+    return Ensemble(*(np.stack(part) for part in zip(*grown, strict=True)))
+
+
+def staged_margins(x: np.ndarray, label: np.ndarray, wanted: np.ndarray, stages: Sequence[int], depth: int,
+                   rate: float, weight: float) -> dict[int, np.ndarray]:
+    """Margins of the ``wanted`` rows by trees grown on ``x``, after each number of trees in ``stages``."""
+    return grow_ensemble(x, label, max(stages), depth, rate, weight).staged_margins(wanted, stages)
+
+
+def _rows_by_fold(frames: Sequence[DataFrame]) -> DataFrame:
+    parts = [frame.select(F.lit(number).alias("fold"), F.col("label").cast("int").alias("label"),
+                          vector_to_array("features").alias("features")) for number, frame in enumerate(frames)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fit_folds(frames: Sequence[DataFrame], params: list[dict], groups: list[list[int]]) -> dict[tuple[int, int], Ensemble]:
+    """The ensemble of each (fold, group) on the fold's training frame; each fit is one task.
+
+    Only the trees come back: their number follows the grid, not the rows.
+    """
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        p = [params[i] for i in groups[int(frame["job"].iloc[0])]]
+        # A fixed row order makes the sums, and so the trees, the same in every run.
+        x, truth = np.stack(frame["features"].to_numpy()), frame["label"].to_numpy()
+        order = np.lexsort((*x.T, truth))
+        grown = grow_ensemble(x[order], truth[order], max(q["trees"] for q in p), p[0]["depth"], p[0]["rate"], p[0]["weight"])
+        return pd.DataFrame({"fold": frame["fold"].iloc[:1], "job": frame["job"].iloc[:1], "trees": [pickle.dumps(grown)]})
+
+    jobs = _rows_by_fold(frames).withColumn("job", F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
+    task = F.col("job") * len(frames) + F.col("fold")
+    spread = jobs.repartitionById(len(groups) * len(frames), task.cast("int"))
+    fitted = spread.groupBy("fold", "job").applyInPandas(fit, "fold int, job int, trees binary")
+    return {(r.fold, r.job): pickle.loads(r.trees) for r in fitted.collect()}
 
 
 def fold_recalls(folds: Sequence[tuple[DataFrame, DataFrame]], params: list[dict], groups: list[list[int]]) -> list[float]:
     """Mean class-1 recall of each parameter combination over the (train, validation) frames.
 
-    The frames have ``features`` and ``label``.  ``groups`` lists combinations
-    that differ in their number of trees only; one fit serves them all.
+    The frames have ``features`` and ``label``.  ``groups`` lists combinations that
+    differ in their number of trees only; one fit serves them all.  Every
+    validation row of class 1 is scored, in as many tasks as its table has.
     """
-    rows = None
-    for number, pair in enumerate(folds):
-        for valid, frame in enumerate(pair):
-            part = frame.select(F.lit(number).alias("fold"), F.lit(valid).alias("valid"), F.col("label").cast("int").alias("label"),
-                                vector_to_array("features").alias("features"))
-            rows = part if rows is None else rows.unionByName(part)
-
-    def fit(frame: pd.DataFrame) -> pd.DataFrame:
-        train, valid = frame[frame["valid"] == 0], frame[frame["valid"] == 1]
-        combos = groups[int(frame["job"].iloc[0])]
-        out = []
-        if len(train) and len(valid):
-            p = params[combos[0]]
-            # A fixed row order makes the sums, and so the trees, the same in every run.
-            x, truth = np.stack(train["features"].to_numpy()), train["label"].to_numpy()
-            order = np.lexsort((*x.T, truth))
-            margins = staged_margins(x[order], truth[order], np.stack(valid["features"].to_numpy()),
-                                     [params[i]["trees"] for i in combos], p["depth"], p["rate"], p["weight"])
-            churned = valid["label"].to_numpy() == 1
-            out = [(i, float((margins[params[i]["trees"]][churned] >= 0).mean()) if churned.any() else 0.0) for i in combos]
-        return pd.DataFrame(out, columns=["combination", "recall"])
-
-    jobs = rows.withColumn("job", F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
-    task = F.col("job") * len(folds) + F.col("fold")
-    spread = jobs.repartitionById(len(groups) * len(folds), task.cast("int"))
-    found = spread.groupBy("fold", "job").applyInPandas(fit, "combination int, recall double")
-    recalls = {r.combination: r.recall for r in found.groupBy("combination").agg((F.sum("recall") / len(folds)).alias("recall")).collect()}
-    return [recalls.get(i, 0.0) for i in range(len(params))]
+    ensembles = fit_folds([train for train, _ in folds], params, groups)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for fold, rows in batch.groupby("fold"):
+                x = np.stack(rows["features"].to_numpy())
+                for job, combinations in enumerate(groups):
+                    if (fold, job) in ensembles:
+                        margins = ensembles[fold, job].staged_margins(x, {params[i]["trees"] for i in combinations})
+                        out += [(fold, i, len(x), int((margins[params[i]["trees"]] >= 0).sum())) for i in combinations]
+            yield pd.DataFrame(out, columns=["fold", "combination", "churned", "found"])
+
+    churned = _rows_by_fold([valid for _, valid in folds]).where("label = 1")
+    counts = churned.mapInPandas(count, "fold int, combination int, churned long, found long")
+    recalls = [0.0] * len(params)
+    for r in counts.groupBy("fold", "combination").agg((F.sum("found") / F.sum("churned")).alias("recall")).collect():
+        recalls[r.combination] += r.recall / len(folds)
+    return recalls

@@ -47,11 +47,13 @@ def feature_columns(manifest_list: Sequence[str]) -> list[str]:
     return [C.manifest_name_to_column(n) for n in manifest_list]
 
 
-def feature_expressions() -> dict[str, "F.Column"]:
-    """Expressions for the 24 base features from raw customer columns.
+def feature_expressions(senior: Column | None = None, total: Column | None = None) -> dict[str, Column]:
+    """Expressions for the 24 base features from customer columns.
 
     Text features are 0 unless the text is exactly a listed value; numbers are
-    0 when null; TotalCharges is parsed as a plain decimal.
+    0 when null.  By default SeniorCitizen is a number and TotalCharges text, parsed
+    as a plain decimal, as in the raw export; tables that hold them otherwise
+    pass ``senior`` and ``total``.
     """
     def num(c):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
@@ -59,11 +61,11 @@ def feature_expressions() -> dict[str, "F.Column"]:
     def flag(c, v="Yes"):
         return F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
 
-    total = C.parse_plain_decimal("TotalCharges")
+    total = C.parse_plain_decimal("TotalCharges") if total is None else total
     tenure = num("tenure")
     contract = F.coalesce(C.contract_code("Contract").cast("double"), F.lit(0.0))
     exprs = {
-        "SeniorCitizen": num("SeniorCitizen"),
+        "SeniorCitizen": num("SeniorCitizen") if senior is None else senior,
         "Partner": flag("Partner"),
         "Dependents": flag("Dependents"),
         "tenure": tenure,

@@ -1,12 +1,10 @@
 """Reproducible stratified split, stratified folds and SMOTE class balancing.
 
 Row order comes from a seeded md5 hash of the key, so the split and folds do
-not depend on partitioning.  Positions within each class are computed by the
-range-partitioned running count in ``ordering`` (never a one-task window).
-SMOTE finds exact nearest minority neighbours without comparing all pairs: the
-rows are ranked along one coordinate, candidates come from a band of nearby
-ranks, and a row whose k-th distance is not provably smaller than the band's
-reach is searched again with a wider band.
+not depend on partitioning.  The split only needs the last test row of each
+class, which is found by counting hash prefixes; folds need every position, from
+the range-partitioned running count in ``ordering`` (never a one-task window).
+SMOTE interpolates between exact nearest minority rows, see ``neighbours``.
 """
 
 from __future__ import annotations
@@ -14,14 +12,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnscope import spec
 from churnscope.functions.columns import seeded_hash, unit_uniform
+from churnscope.operators.neighbours import neighbour_lists
 from churnscope.operators.ordering import global_rank
 from churnscope.session import checkpoint_root
 
+HASH_BITS = 60
+PREFIX_BITS = 12
+SORTED_ROWS = 10_000
+
 
 def class_quotas(counts: dict[int, int], fraction: float = spec.TEST_FRACTION) -> dict[int, int]:
     """Test rows per class: floor(f n_c) each, the rest of ceil(f n) by largest remainder.
@@ -41,13 +44,59 @@ def class_quotas(counts: dict[int, int], fraction: float = spec.TEST_FRACTION) -
     return base
 
 
-def ordered_by_hash(df: DataFrame, key: str = spec.KEY, label: str = "label",
-                    salt: str = spec.SPLIT_SALT) -> DataFrame:
-    """Rank rows within each label by (hash of key, key), ties broken by the whole row."""
+def _keyed(df: DataFrame, key: str, salt: str) -> DataFrame:
+    """Add the order of the split: hash of the key, key, and a hash of the whole row for ties."""
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    keyed = df.withColumn("_h", seeded_hash(key, salt)).withColumn("_tb", tie)
-    ranked = global_rank(keyed, [label], [F.asc("_h"), F.asc(key), F.asc("_tb")], rank_col="_r")
-    return ranked.drop("_h", "_tb")
+    return df.withColumn("_place", F.struct(
+        F.coalesce(seeded_hash(key, salt), F.lit(0)).alias("h"), F.col(key).alias("k"), tie.alias("t")))
+
+
+def _cut(rows: DataFrame, position: int, bits: int) -> Row:
+    """The ``_place`` at a 0-based position, found by counting ever longer prefixes of the hash.
+
+    Each pass counts ``2 ** PREFIX_BITS`` prefixes and goes on with the rows of one,
+    until so few are left that they can be sorted at once.
+    """
+    while bits < HASH_BITS:
+        bits = min(HASH_BITS, bits + PREFIX_BITS)
+        prefix = F.shiftright("_place.h", HASH_BITS - bits)
+        counts = rows.groupBy(prefix.alias("prefix")).agg(F.count("*").alias("n")).collect()
+        for chosen, n in sorted(counts):
+            if position < n:
+                break
+            position -= n
+        rows = rows.where(prefix == chosen)
+        if n <= SORTED_ROWS:
+            break
+    return rows.orderBy("_place").offset(position).select("_place").first()[0]
+
+
+def split_rows(df: DataFrame, key: str = spec.KEY, label: str = "label", fraction: float = spec.TEST_FRACTION,
+               salt: str = spec.SPLIT_SALT) -> DataFrame:
+    """Add ``split`` ('test' / 'train') to the rows with a label, without sorting them.
+
+    Within each class the first quota rows in hash order are test.  The last of
+    them is found by counting, and every row is compared with it where it stands.
+    """
+    rows = _keyed(df.where(F.col(label).isNotNull()), key, salt)
+    first = F.shiftright("_place.h", HASH_BITS - PREFIX_BITS)
+    counts: dict[int, dict[int, int]] = {}
+    for value, prefix, n in rows.groupBy(label, first.alias("prefix")).agg(F.count("*").alias("n")).collect():
+        counts.setdefault(value, {})[prefix] = n
+    quotas = class_quotas({value: sum(found.values()) for value, found in counts.items()}, fraction)
+    is_test = F.lit(False)
+    for value, quota in quotas.items():
+        if quota:
+            position = quota - 1
+            for prefix, n in sorted(counts[value].items()):
+                if position < n:
+                    break
+                position -= n
+            inside = rows.where((F.col(label) == value) & (first == prefix))
+            last = _cut(inside, position, HASH_BITS if n <= SORTED_ROWS else PREFIX_BITS)
+            cut = F.struct(F.lit(last.h).alias("h"), F.lit(last.k).cast(df.schema[key].dataType).alias("k"), F.lit(last.t).alias("t"))
+            is_test = is_test | ((F.col(label) == value) & (F.col("_place") <= cut))
+    return rows.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop("_place")
 
 
 def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = "label",
@@ -63,7 +112,8 @@ def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = "label",
     quotas = class_quotas(counts, fraction)
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))]) if quotas \
         else F.create_map(F.lit(0), F.lit(0))
-    ranked = ordered_by_hash(labelled, key, label)
+    keyed = _keyed(labelled, key, spec.SPLIT_SALT)
+    ranked = global_rank(keyed, [label], [F.asc("_place")], rank_col="_r").drop("_place")
     q = F.element_at(quota, F.col(label))
     return (ranked.withColumn("split", F.when(F.col("_r") < q, F.lit("test")).otherwise(F.lit("train")))
             .withColumn("fold", F.when(F.col("_r") >= q, F.pmod(F.col("_r") - q, F.lit(folds)).cast("int")))
@@ -72,104 +122,15 @@ def stratified_split(df: DataFrame, key: str = spec.KEY, label: str = "label",
 
 # ---------------------------------------------------------------- SMOTE
 
-def _sq_dist(features: Sequence[str], a: str, b: str) -> Column:
-    total = None
-    for c in features:
-        d = F.col(f"{a}.{c}") - F.col(f"{b}.{c}")
-        total = d * d if total is None else total + d * d
-    return total
-
-
-def nearest_neighbours(rows: DataFrame, features: Sequence[str], k: int, sort_feature: str,
-                       band: int = 64) -> DataFrame:
-    """Exact k nearest other rows (Euclidean) for every row of ``rows``.
-
-    ``rows`` needs an ``_id`` column (0..m-1).  Rows are ranked by
-    ``sort_feature``; a row's candidates are the rows within a band of ranks.
-    Any row outside the band differs by at least ``gap`` in the sort feature,
-    so the result is exact when the k-th candidate distance is at most ``gap``;
-    other rows are searched again with a doubled band until all are exact or
-    the band covers every row.  Output: (_id, _nbr, _pos) with _pos 0..k-1.
-    """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    ranked = global_rank(rows, [], [F.asc(sort_feature), F.asc("_id")], rank_col="_sr")
-    ranked = ranked.checkpoint(eager=True)
-    m = ranked.count()
-    k = min(k, m - 1)
-    if k <= 0:
-        return spark.createDataFrame([], "_id long, _nbr long, _pos int")
-    pts = ranked.select("_id", "_sr", F.col(sort_feature).alias("_s"), *features)
-    found = None
-    pending = pts.select("_id")
-    width = band
-    while True:
-        lo = F.greatest(F.col("_xsr") - F.lit(width), F.lit(0))
-        hi = F.least(F.col("_xsr") + F.lit(width), F.lit(m - 1))
-        # Candidates: ranks within +-width of the row (bounded per row by 2 width).
-        xs = (pending.join(pts.select("_id", F.col("_sr").alias("_xsr")), "_id")
-              .select(F.col("_id"), F.col("_xsr").alias("_sr"),
-                      F.explode(F.sequence(lo, hi)).alias("_cr")))
-        cand = (xs.join(pts.select(F.col("_sr").alias("_cr"), F.col("_id").alias("_nbr")), "_cr")
-                .where(F.col("_nbr") != F.col("_id")))
-        a = pts.select(F.col("_id"), F.struct(*features).alias("x"))
-        b = pts.select(F.col("_id").alias("_nbr"), F.struct(*features).alias("y"))
-        dist = (cand.join(a, "_id").join(b, "_nbr")
-                .select("_id", "_nbr", "_sr", _sq_dist(features, "x", "y").alias("_d")))
-        w = Window.partitionBy("_id").orderBy(F.asc("_d"), F.asc("_nbr"))
-        top = dist.withColumn("_pos", F.row_number().over(w) - 1).where(F.col("_pos") < k)
-        # Reach of the band: any row outside differs in the sort feature by at least gap.
-        edges = pts.select(F.col("_sr").alias("_er"), F.col("_s").alias("_es"))
-        kth = top.groupBy("_id", "_sr").agg(F.max("_d").alias("_dk"), F.count(F.lit(1)).alias("_kc"))
-        reach = (kth.join(pts.select("_id", "_s"), "_id")
-                 .join(edges.withColumnRenamed("_er", "_lo_r").withColumnRenamed("_es", "_lo_s"),
-                       F.col("_lo_r") == F.greatest(F.col("_sr") - F.lit(width) - 1, F.lit(-1)), "left")
-                 .join(edges.withColumnRenamed("_er", "_hi_r").withColumnRenamed("_es", "_hi_s"),
-                       F.col("_hi_r") == F.least(F.col("_sr") + F.lit(width) + 1, F.lit(m)), "left"))
-        gap_lo = F.when(F.col("_lo_s").isNull(), F.lit(float("inf"))).otherwise(F.col("_s") - F.col("_lo_s"))
-        gap_hi = F.when(F.col("_hi_s").isNull(), F.lit(float("inf"))).otherwise(F.col("_hi_s") - F.col("_s"))
-        gap = F.least(gap_lo, gap_hi)
-        exact = (F.col("_kc") >= F.lit(k)) & (F.col("_dk") <= gap * gap)
-        status = reach.select("_id", exact.alias("_exact")).checkpoint(eager=True)
-        full_cover = width >= m - 1
-        done = status.where(F.col("_exact") | F.lit(full_cover)).select("_id")
-        kept = top.join(done, "_id", "left_semi").select("_id", "_nbr", F.col("_pos").cast("int"))
-        kept = kept.checkpoint(eager=True)
-        found = kept if found is None else found.unionByName(kept)
-        pending = pending.join(done, "_id", "left_anti").checkpoint(eager=True)
-        if pending.limit(1).count() == 0:
-            break
-        width *= 2
-    return found
-
-
-def _with_principal_projection(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, str]:
-    """Add the rows' projection on their first principal direction as ``_proj``.
-
-    Any unit direction bounds distances from below, and the direction of
-    largest spread separates rows best, so the neighbour bands stay narrow.
-    """
-    from churnscope.operators.segments import covariance, principal_components
-    cov, _, _ = covariance(rows, features)
-    comps, _ = principal_components(cov, 1)
-    proj = None
-    for c, w in zip(features, comps[:, 0]):
-        term = F.col(c) * F.lit(float(w))
-        proj = term if proj is None else proj + term
-    return rows.withColumn("_proj", proj), "_proj"
-
-
 def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: int = 5,
-          key: str = spec.KEY, sort_feature: str | None = None, seed: str = "smote") -> DataFrame:
+          key: str = spec.KEY, seed: str = "smote") -> DataFrame:
     """Add synthetic minority rows until both classes have the majority's count.
 
     Each synthetic row is x + u (y - x) for a minority row x, one of its k
     nearest minority neighbours y and one u in [0, 1) shared by all columns.
     Base rows are used round-robin; neighbour and u are drawn from seeded
     hashes of the synthetic row number, so the draw is reproducible.  All
-    train rows are kept with ``is_synthetic`` false.  Neighbour search ranks
-    rows along ``sort_feature``, or along their first principal direction
-    when none is given.
+    train rows are kept with ``is_synthetic`` false.
     """
     spark = train.sparkSession
     checkpoint_root(spark)
@@ -182,29 +143,20 @@ def smote(train: DataFrame, features: Sequence[str], label: str = "label", k: in
     # the plans built on it stay small enough for the optimizer.
     base = base.checkpoint(eager=True)
     minority = min(counts, key=lambda c: (counts[c], c))
-    majority_n = max(counts.values())
     m = counts[minority]
-    need = majority_n - m
     if m < 2:
         return base
     minority_rows = base.where(F.col(label) == minority).drop("is_synthetic")
-    if sort_feature is None:
-        minority_rows, sort_feature = _with_principal_projection(minority_rows, features)
     ids = global_rank(minority_rows.withColumn("_tb", F.xxhash64(*[F.col(c) for c in minority_rows.columns])),
-                      [], [F.asc(key), F.asc("_tb")], rank_col="_id").drop("_tb").checkpoint(eager=True)
-    nbrs = nearest_neighbours(ids, features, k, sort_feature)
-    nbr_count = nbrs.groupBy("_id").agg(F.count(F.lit(1)).alias("_kn"))
-    draws = (spark.range(need).withColumnRenamed("id", "_j")
-             .withColumn("_id", F.col("_j") % F.lit(m))
-             .join(nbr_count, "_id")
-             .withColumn("_pos", F.pmod(F.xxhash64(F.lit(seed), F.col("_j")), F.col("_kn")).cast("int"))
-             .withColumn("_u", unit_uniform("_j", salt=seed)))
-    # Each row's features travel as one array through the joins, and the joined
-    # pairs are materialised before interpolating: wide lists of renamed columns
-    # would make the optimizer's constraint inference blow up.
-    xs = ids.select("_id", F.array(*[F.col(c) for c in features]).alias("_x"))
-    ys = ids.select(F.col("_id").alias("_nbr"), F.array(*[F.col(c) for c in features]).alias("_y"))
-    pairs = (draws.join(nbrs, ["_id", "_pos"]).join(xs, "_id").join(ys, "_nbr")
+                      [], [F.asc(key), F.asc("_tb")], rank_col="_id").drop("_tb")
+    lists = neighbour_lists(ids, features, k).checkpoint(eager=True)
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("_j")), F.size("_neighbours").cast("long")).cast("int")
+    draws = (spark.range(max(counts.values()) - m).withColumnRenamed("id", "_j")
+             .withColumn("_id", F.col("_j") % F.lit(m)).join(lists, "_id")
+             .select("_x", F.get("_neighbours", pick).alias("_nbr"), unit_uniform("_j", salt=seed).alias("_u")))
+    # The joined pairs are materialised before interpolating: wide lists of renamed
+    # columns would make the optimizer's constraint inference blow up.
+    pairs = (draws.join(lists.select(F.col("_id").alias("_nbr"), F.col("_x").alias("_y")), "_nbr")
              .select("_u", "_x", "_y").checkpoint(eager=True))
     synth = pairs.select(F.lit(None).cast("string").alias(key), F.lit(True).alias("is_synthetic"),
                          F.lit(minority).cast("int").alias(label),

@@ -1,7 +1,7 @@
 """Customer segmentation: k-means with restarts, cluster naming and PCA.
 
-k-means runs on MLlib (one distributed pass per Lloyd iteration); restarts
-run as concurrent Spark jobs over one persisted feature frame.  PCA needs
+k-means runs all its restarts, and all numbers of clusters that are compared, in
+one distributed pass per step over one persisted feature frame.  PCA needs
 only the d x d covariance matrix, which one aggregation produces; its
 eigenvectors are found on the Spark driver (d = 18) and applied back as
 literal dot products.
@@ -9,44 +9,127 @@ literal dot products.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope import spec
 
+START_ROWS = 4000
+
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_kmeans(vectors: DataFrame, k: int, starts: int = 10, max_iter: int = 300,
-               seed: int = 42, parallelism: int | None = None) -> KMeansModel:
-    """Best of ``starts`` k-means fits by inertia (ties to the earliest start).
-
-    ``tol`` is 0, so each fit stops only at a fixed point (every centroid the
-    mean of its members) or at ``max_iter``.  The starts run as concurrent
-    Spark jobs (all of them by default): each Lloyd step is a small job, so
-    overlapping them keeps the cores busy.
+@dataclass
+class KMeansFit:
+    """Centroids at a fixed point and the sum of squared distances to them."""
+
+    centers: np.ndarray
+    inertia: float
+
+    def transform(self, vectors: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
+        """Add the number of the nearest centroid, ties to the smaller one."""
+        centers = self.centers
+
+        @F.pandas_udf("int")
+        def nearest(x: pd.Series) -> pd.Series:
+            return pd.Series(_squared(np.stack(x.to_numpy()), centers).argmin(axis=1) if len(x) else [], dtype="int32")
+        return vectors.withColumn(out, nearest(vector_to_array(features)))
+
+
+def _squared(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.maximum((x ** 2).sum(axis=1)[:, None] - 2 * x @ centers.T + (centers ** 2).sum(axis=1), 0)
+
+
+def _first_centers(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Rows of the sample, each drawn with a chance in proportion to its squared distance from those before."""
+    centers = [sample[rng.integers(len(sample))]]
+    nearest = np.full(len(sample), np.inf)
+    while len(centers) < k:
+        nearest = np.minimum(nearest, ((sample - centers[-1]) ** 2).sum(axis=1))
+        total = nearest.sum()
+        centers.append(sample[rng.choice(len(sample), p=nearest / total) if total else rng.integers(len(sample))])
+    return np.array(centers)
+
+
+def _assigned_sums(fits: list[np.ndarray]):
+    """Each task's rows added up by the nearest centroid of every fit, all fits in one pass."""
+    centers, starts = np.concatenate(fits), np.cumsum([0, *map(len, fits)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, checks = np.zeros((2, len(centers)), np.int64)
+        spread, sums = np.zeros(len(centers)), np.zeros(centers.shape)
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(-1, centers.shape[1])
+            place = batch.column("place").to_numpy()
+            squared = _squared(x, centers)
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                best = squared[:, a:b].argmin(axis=1)
+                own = np.zeros((len(x), b - a))
+                own[np.arange(len(x)), best] = 1
+                counts[a:b] += own.sum(axis=0).astype(np.int64)
+                checks[a:b] += (place @ own).astype(np.int64)
+                spread[a:b] += (squared[:, a:b] * own).sum(axis=0)
+                sums[a:b] += own.T @ x
+        yield pa.RecordBatch.from_pydict({"center": np.arange(len(centers)), "n": counts, "checked": checks, "spread": spread,
+                                          "sums": list(sums)})
+    return run
+
+
+def fit_kmeans_sizes(vectors: DataFrame, sizes: Sequence[int], starts: int = 10, max_iter: int = 300,
+                     seed: int = 42) -> list[KMeansFit]:
+    """For each number of clusters in ``sizes``, the best of ``starts`` k-means fits by inertia (ties to the earliest).
+
+    All fits share every scan of ``features``: a step assigns each row to the nearest
+    centroid of every unfinished fit and adds the rows up.  Only sums by centroid
+    come back.  A fit ends at a fixed point, when no cluster has changed (by its
+    count and a checksum of its rows), or after ``max_iter`` steps.  First centroids
+    are drawn from a sample of ``START_ROWS`` rows.  A centroid without rows stays.
     """
-    parallelism = parallelism or min(starts, 16)
-
-    def one(i: int):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||",
-                    featuresCol="features", predictionCol="prediction")
-        model = km.fit(vectors)
-        return i, model.summary.trainingCost, model
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        fits = list(pool.map(one, range(starts)))
-    best = min(fits, key=lambda t: (t[1], t[0]))
-    return best[2]
+    array = vector_to_array("features")
+    rows = persisted(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 32)).cast("double").alias("place")))
+    sample = np.array([r.x for r in rows.orderBy("place", "x").limit(START_ROWS).collect()])
+    jobs = [(k, start) for k in sizes for start in range(starts)]
+    fits = {job: _first_centers(sample, job[0], np.random.default_rng([seed, *job])) for job in jobs}
+    inertia, before, active = {}, {}, jobs
+    totals = [F.sum(F.col("sums")[i]) for i in range(sample.shape[1])]
+    schema = "center long, n long, checked long, spread double, sums array<double>"
+    for _ in range(max_iter):
+        parts = rows.mapInArrow(_assigned_sums([fits[job] for job in active]), schema)
+        # One row for each centroid.
+        found = sorted(parts.groupBy("center").agg(F.sum("n"), F.sum(F.col("checked").cast("decimal(38,0)")), F.sum("spread"), *totals)
+                       .collect())
+        going, at = [], 0
+        for job in active:
+            own = found[at:at + job[0]]
+            at += job[0]
+            inertia[job] = sum(r[3] for r in own)
+            state = [r[1:3] for r in own]
+            if state != before.get(job):
+                before[job] = state
+                fits[job] = np.array([np.array(r[4:]) / r[1] if r[1] else old for r, old in zip(own, fits[job], strict=True)])
+                going.append(job)
+        active = going
+        if not active:
+            break
+    rows.unpersist()
+    best = [min(((k, start) for start in range(starts)), key=lambda job: (inertia[job], job)) for k in sizes]
+    return [KMeansFit(fits[job], inertia[job]) for job in best]
+
+
+def fit_kmeans(vectors: DataFrame, k: int, starts: int = 10, max_iter: int = 300, seed: int = 42) -> KMeansFit:
+    """Best of ``starts`` k-means fits with ``k`` clusters; see ``fit_kmeans_sizes``."""
+    return fit_kmeans_sizes(vectors, [k], starts, max_iter, seed)[0]
 
 
 def renumber_by(assigned: DataFrame, by: str, prediction: str = "prediction",

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import safe_ratio
 from churnscope.operators import metrics as M
+from churnscope.plans.scoring import CLEAN_ACCOUNTS_SQL, clean_accounts
 from churnscope.sources import tables as T
 
 _DEDUP_SQL = "WITH p AS (SELECT DISTINCT * FROM churn_predictions)"
@@ -276,3 +278,35 @@ SELECT model, threshold, count(*) FILTER (WHERE alarm)::BIGINT AS contacted,
   0.3::DOUBLE * coalesce(sum(charge) FILTER (WHERE alarm AND label = 1), 0) AS protected_revenue
 FROM r GROUP BY model, threshold
 """
+
+
+GROUP_DIMENSIONS = ["Contract", "InternetService", "gender", "SeniorCitizen", "Partner", "Dependents"]
+
+
+def quality_by_group(predictions: DataFrame, customers: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Missed churners and false alarms per model and value of each dimension, 'Unknown' for ids without a customer row."""
+    values = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d).cast("string"), F.lit("Unknown")).alias("value")) for d in dimensions]))
+    rows = (predictions.join(customers.select(F.col("customerID").alias("id"), *dimensions), "id", "left")
+            .select("model", "label", "prediction", values.alias("v")).select("model", "label", "prediction", "v.*"))
+    counts = rows.groupBy("model", "dimension", "value").agg(
+        F.count("*").alias("customers"), F.count_if(F.expr("label = 1")).alias("churned"),
+        F.count_if(F.expr("label = 1 AND prediction = 0")).alias("missed"), F.count_if(F.expr("label = 0 AND prediction = 1")).alias("false_alarms"))
+    return counts.select("*", safe_ratio(F.col("churned") - F.col("missed"), F.col("churned"), None).alias("recall"),
+                         safe_ratio(F.col("false_alarms"), F.col("customers") - F.col("churned"), None).alias("false_alarm_rate"))
+
+
+def model_quality_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """In which customer groups each model misses churners or raises false alarms."""
+    return quality_by_group(_predictions(spark, base), clean_accounts(spark, base), GROUP_DIMENSIONS)
+
+
+_GROUP_VALUES_SQL = ", ".join(f"{{'d': '{d}', 'v': coalesce({d}::VARCHAR, 'Unknown')}}" for d in GROUP_DIMENSIONS)
+MODEL_QUALITY_BY_GROUP_SQL = f"""{_DEDUP_SQL},
+c AS ({CLEAN_ACCOUNTS_SQL}),
+v AS (SELECT model, label, prediction, unnest([{_GROUP_VALUES_SQL}]) AS g FROM p LEFT JOIN c ON c.customerID = p.id),
+n AS (SELECT model, g.d AS dimension, g.v AS value, count(*) AS customers, count(*) FILTER (label = 1) AS churned,
+             count(*) FILTER (label = 1 AND prediction = 0) AS missed, count(*) FILTER (label = 0 AND prediction = 1) AS false_alarms
+      FROM v GROUP BY ALL)
+SELECT *, (churned - missed) / nullif(churned, 0) AS recall, false_alarms / nullif(customers - churned, 0) AS false_alarm_rate FROM n
+"""

@@ -61,7 +61,7 @@ def validate_profiles(spark: SparkSession, base: str) -> DataFrame:
         "request_id", "violations", "valid")
 
 
-_VALIDATED_SQL = _COMPLETED_SQL + (
+VALIDATED_SQL = _COMPLETED_SQL + (
     ", v AS (SELECT *, concat_ws(',', "
     "CASE WHEN tenure IS NULL OR tenure < 0 OR tenure > 72 THEN 'tenure' END, "
     "CASE WHEN MonthlyCharges IS NULL OR MonthlyCharges < 10 OR MonthlyCharges > 150 THEN 'monthly' END, "
@@ -70,7 +70,7 @@ _VALIDATED_SQL = _COMPLETED_SQL + (
     "CASE WHEN MultipleLines = 'No phone service' AND PhoneService = 'Yes' THEN 'phone_lines' END"
     ") AS violations FROM c)")
 
-VALIDATE_PROFILES_SQL = _VALIDATED_SQL + " SELECT request_id, violations, violations = '' AS valid FROM v"
+VALIDATE_PROFILES_SQL = VALIDATED_SQL + " SELECT request_id, violations, violations = '' AS valid FROM v"
 
 
 def request_validation_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ def request_validation_summary(spark: SparkSession, base: str) -> DataFrame:
     return R.rule_summary(v)
 
 
-REQUEST_VALIDATION_SUMMARY_SQL = _VALIDATED_SQL + " " + " UNION ALL ".join(
+REQUEST_VALIDATION_SUMMARY_SQL = VALIDATED_SQL + " " + " UNION ALL ".join(
     [f"SELECT '{r}' AS rule, count(*) FILTER (WHERE list_contains(string_split(violations, ','), '{r}'))::BIGINT "
      f"AS requests FROM v" for r in spec.REQUEST_RULES]
     + ["SELECT 'valid', count(*) FILTER (WHERE violations = '')::BIGINT FROM v"])

@@ -19,22 +19,23 @@ from churnscope.session import checkpoint_root
 from churnscope.sources import tables as T
 
 
-def split_features(spark: SparkSession, base: str, persist: bool = True) -> DataFrame:
-    """Labelled feature rows with ``split`` and ``fold`` columns, checkpointed for reuse."""
-    raw = FE.distinct_accounts(T.accounts(spark, base)).withColumn("label", C.churn_label())
-    split = S.stratified_split(raw)
+def _labelled(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct raw customer rows with their label, stored because the split reads them several times."""
+    checkpoint_root(spark)
+    return FE.distinct_accounts(T.accounts(spark, base)).withColumn("label", C.churn_label()).checkpoint(eager=True)
+
+
+def split_features(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled feature rows with their ``split``, checkpointed for reuse."""
     exprs = FE.feature_expressions()
-    out = split.select(spec.KEY, *[exprs[c].alias(c) for c in FE.BASE_FEATURES], "label", "split", "fold",
-                       *[F.col(c).alias(f"raw_{c}") for c in ("PaymentMethod", "Contract")])
-    if persist:
-        checkpoint_root(spark)
-        out = out.checkpoint(eager=True)
-    return out
+    return S.split_rows(_labelled(spark, base)).select(
+        spec.KEY, *[exprs[c].alias(c) for c in FE.BASE_FEATURES], "label", "split",
+        *[F.col(c).alias(f"raw_{c}") for c in ("PaymentMethod", "Contract")]).checkpoint(eager=True)
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """80/20 stratified, reproducible train/test assignment of labelled customers."""
-    return split_features(spark, base, persist=False).select(spec.KEY, "label", "split")
+    return S.split_rows(_labelled(spark, base)).select(spec.KEY, "label", "split")
 
 
 STRATIFIED_SPLIT_SQL = """
@@ -63,8 +64,7 @@ FROM ranked JOIN q USING (label)
 
 def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     """Three stratified cross-validation folds of the training customers."""
-    return (split_features(spark, base, persist=False).where(F.col("split") == "train")
-            .select(spec.KEY, "label", "fold"))
+    return S.stratified_split(_labelled(spark, base)).where(F.col("split") == "train").select(spec.KEY, "label", "fold")
 
 
 STRATIFIED_FOLDS_SQL = STRATIFIED_SPLIT_SQL.replace(

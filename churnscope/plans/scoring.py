@@ -9,6 +9,7 @@ from churnscope import spec
 from churnscope.functions import columns as C
 from churnscope.operators import requests as R
 from churnscope.operators import features as FE
+from churnscope.operators.joins import attach
 from churnscope.operators.scoring import SCORED_COLUMNS, score_features, score_prepared
 from churnscope.session import work_dir
 from churnscope.sources import tables as T
@@ -119,8 +120,6 @@ def account_violations(df: DataFrame) -> F.Column:
     """Broken rules of a customer row, comma-joined in rule order."""
     cat = None
     for c, dom in spec.DOMAINS.items():
-        if c == spec.LABEL_TEXT:
-            continue
         bad = F.col(c).isNull() | ~F.col(c).isin(*dom)
         cat = bad if cat is None else (cat | bad)
     cat = cat | F.col("SeniorCitizen").isNull() | ~F.col("SeniorCitizen").isin(0, 1)
@@ -130,24 +129,35 @@ def account_violations(df: DataFrame) -> F.Column:
         ("total", ~F.col("TotalCharges").between(0.0, 10000.0)),
         ("category", cat),
         ("label", F.col("churn_label").isNull()),
-        ("duplicate_key", F.col("_key_rows") > 1),
+        ("duplicate_key", F.col("_repeated")),
     ]
     return F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in rules])
 
 
+def judged(rows: DataFrame) -> DataFrame:
+    """Label distinct customer rows with a numeric TotalCharges and name the rules that each breaks.
+
+    Only the keys that occur more than once are joined back, and a hot one is
+    spread over tasks if these are many.
+    """
+    repeated = rows.groupBy(spec.KEY).count().where("count > 1").select(spec.KEY, F.lit(True).alias("_repeated"))
+    df = (attach(rows, repeated, [spec.KEY], spread_by=["MonthlyCharges", "TotalCharges", "Churn"])
+          .withColumn("churn_label", C.churn_label()))
+    return df.select(*spec.ACCOUNT_COLUMNS, "churn_label", account_violations(df).alias("violations"))
+
+
 def ingest(accounts: DataFrame) -> DataFrame:
     """Distinct rows with TotalCharges parsed, the 0/1 label and the broken rules of each row.
 
-    Key counts are aggregated and joined back (map-side combined), so a key
-    repeated very many times never lands whole in one task.
+    Rows are distinct by their raw text, so two that differ only in how a total is
+    written both stay.
     """
-    kept = accounts.distinct()
-    keys = kept.groupBy(spec.KEY).agg(F.count(F.lit(1)).alias("_key_rows"))
-    df = (kept.join(keys, spec.KEY, "left")
-          .withColumn("TotalCharges", C.parse_plain_decimal("TotalCharges"))
-          .withColumn("churn_label", C.churn_label()))
-    cols = [c for c in spec.ACCOUNT_COLUMNS] + ["churn_label"]
-    return df.select(*cols, account_violations(df).alias("violations"))
+    return judged(accounts.distinct().withColumn("TotalCharges", C.parse_plain_decimal("TotalCharges")))
+
+
+def clean_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The customer rows that break no rule, one per customer."""
+    return ingest(T.accounts(spark, base)).where(F.col("violations") == "").drop("violations")
 
 
 def ingest_accounts(spark: SparkSession, base: str, source: str | None = None,
@@ -164,20 +174,7 @@ def ingest_accounts(spark: SparkSession, base: str, source: str | None = None,
     return checked
 
 
-INGEST_ACCOUNTS_SQL = """
-WITH k AS (SELECT DISTINCT * FROM subscriber_accounts),
-n AS (SELECT customerID AS kid, count(*) AS key_rows FROM k GROUP BY customerID),
-t AS (
-  SELECT k.*, CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)')
-              THEN CAST(trim(TotalCharges) AS DOUBLE) ELSE 0.0 END AS total,
-         CASE WHEN Churn = 'Yes' THEN 1 WHEN Churn = 'No' THEN 0 END::INTEGER AS churn_label, n.key_rows
-  FROM k JOIN n ON k.customerID = n.kid
-)
-SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService, MultipleLines,
-       InternetService, OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV,
-       StreamingMovies, Contract, PaperlessBilling, PaymentMethod, MonthlyCharges, total AS TotalCharges,
-       Churn, churn_label,
-       concat_ws(',',
+_RULES_SQL = """concat_ws(',',
          CASE WHEN tenure IS NULL OR tenure < 0 OR tenure > 72 THEN 'tenure' END,
          CASE WHEN MonthlyCharges IS NULL OR MonthlyCharges < 10 OR MonthlyCharges > 150 THEN 'monthly' END,
          CASE WHEN total < 0 OR total > 10000 THEN 'total' END,
@@ -198,8 +195,82 @@ SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneServ
            OR Contract IS NULL OR Contract NOT IN ('Month-to-month', 'One year', 'Two year')
            OR PaymentMethod IS NULL OR PaymentMethod NOT IN ('Bank transfer (automatic)', 'Credit card (automatic)',
                                                              'Electronic check', 'Mailed check')
+           OR Churn IS NULL OR Churn NOT IN ('No', 'Yes')
            THEN 'category' END,
          CASE WHEN churn_label IS NULL THEN 'label' END,
-         CASE WHEN key_rows > 1 THEN 'duplicate_key' END) AS violations
+         CASE WHEN key_rows > 1 THEN 'duplicate_key' END)"""
+
+INGEST_ACCOUNTS_SQL = """
+WITH k AS (SELECT DISTINCT * FROM subscriber_accounts),
+n AS (SELECT customerID AS kid, count(*) AS key_rows FROM k GROUP BY customerID),
+t AS (
+  SELECT k.*, CASE WHEN regexp_full_match(trim(TotalCharges), '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)')
+              THEN CAST(trim(TotalCharges) AS DOUBLE) ELSE 0.0 END AS total,
+         CASE WHEN Churn = 'Yes' THEN 1 WHEN Churn = 'No' THEN 0 END::INTEGER AS churn_label, n.key_rows
+  FROM k JOIN n ON k.customerID = n.kid
+)
+SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService, MultipleLines,
+       InternetService, OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV,
+       StreamingMovies, Contract, PaperlessBilling, PaymentMethod, MonthlyCharges, total AS TotalCharges,
+       Churn, churn_label,
+       """ + _RULES_SQL + """ AS violations
 FROM t
 """
+
+
+# ---------------------------------------------------------------- recovery
+
+# Characters that count as white space in Unicode.
+_WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def repaired_text(column: str) -> F.Column:
+    """The domain value that a text equals but for outer white space and the case of A-Z, else the text as it is."""
+    bare = F.regexp_replace(column, f"^{_WHITE_SPACE}|{_WHITE_SPACE}$", "")
+    plain = F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    known = F.create_map(*[F.lit(x) for value in spec.DOMAINS[column] for x in (value.lower(), value)])
+    return F.coalesce(F.try_element_at(known, plain), F.col(column))
+
+
+def recovered(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows with their text repaired, each distinct one once, judged anew."""
+    rows = quarantined.withColumns({c: repaired_text(c) for c in spec.DOMAINS})
+    return judged(rows.select(spec.ACCOUNT_COLUMNS).distinct())
+
+
+def recover_quarantined_accounts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Bring quarantined rows back that only case or white space kept out.
+
+    Below ``out``, the clean table has one part for the rows that were clean at once
+    and one for the recovered rows.  Both are written anew by every run, so a repeated
+    run adds nothing twice.
+    """
+    out = out or work_dir(spark, "recovery")
+    ingest(T.accounts(spark, base)).write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    recovered(checked.where(F.col("violations") != "")).write.mode("overwrite").parquet(f"{out}/judged")
+    rows = spark.read.parquet(f"{out}/judged")
+    clean = F.col("violations") == ""
+    for name, part in (("first", checked), ("recovered", rows)):
+        part.where(clean).drop("violations").write.mode("overwrite").parquet(f"{out}/clean/source={name}")
+    rows.where(~clean).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return rows
+
+
+def _recovered_sql() -> str:
+    space = _WHITE_SPACE.replace("\\", "\\")
+    repaired = []
+    for c in spec.ACCOUNT_COLUMNS:
+        bare = f"lower(regexp_replace({c}, '^{space}|{space}$', '', 'g'))"
+        cases = " ".join(f"WHEN {bare} = '{v.lower()}' THEN '{v}'" for v in spec.DOMAINS.get(c, []))
+        repaired.append(f"CASE {cases} ELSE {c} END AS {c}" if cases else c)
+    columns = ", ".join("total AS TotalCharges" if c == "TotalCharges" else c for c in spec.ACCOUNT_COLUMNS)
+    return (f"WITH r AS (SELECT DISTINCT {', '.join(repaired)} FROM ({INGEST_ACCOUNTS_SQL}) WHERE violations <> ''), "
+            "t AS (SELECT * EXCLUDE (TotalCharges), TotalCharges AS total, "
+            "CASE WHEN Churn = 'Yes' THEN 1 WHEN Churn = 'No' THEN 0 END::INTEGER AS churn_label, "
+            "count(*) OVER (PARTITION BY customerID) AS key_rows FROM r) "
+            f"SELECT {columns}, churn_label, {_RULES_SQL} AS violations FROM t")
+
+
+RECOVER_QUARANTINED_ACCOUNTS_SQL = _recovered_sql()
+CLEAN_ACCOUNTS_SQL = f"SELECT * FROM ({INGEST_ACCOUNTS_SQL}) WHERE violations = ''"

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +32,11 @@ class Segmentation:
     segment_columns: list[str]
     classifier_columns: list[str]
     scaler: dict[str, tuple[float, float]]
-    model: KMeansModel
-    mapping: dict[int, int]          # MLlib prediction -> cluster number
+    model: SG.KMeansFit
+    mapping: dict[int, int]          # centroid -> cluster number
 
     def centers(self) -> np.ndarray:
-        raw = self.model.clusterCenters()
+        raw = self.model.centers
         out = np.zeros((len(raw), len(raw[0])))
         for old, new in self.mapping.items():
             out[new] = raw[old]
@@ -118,13 +117,10 @@ def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
     seg_cols = FE.feature_columns(lists[spec.SEGMENT_LIST])
     feats = customer_features(spark, base)
     stats = FE.fit_standardizer(feats, seg_cols)
-    vec = SG.persisted(scaled_vectors(feats, seg_cols, stats).select("features"))
-    rows = []
-    for k in range(2, 11):
-        model = SG.fit_kmeans(vec, k, 10)
-        rows.append((k, float(model.summary.trainingCost)))
-    vec.unpersist()
-    return spark.createDataFrame(rows, "k int, inertia double")
+    vec = scaled_vectors(feats, seg_cols, stats).select("features")
+    sizes = range(2, 11)
+    fits = SG.fit_kmeans_sizes(vec, sizes)
+    return spark.createDataFrame([(k, float(fit.inertia)) for k, fit in zip(sizes, fits, strict=True)], "k int, inertia double")
 
 
 def _pca(scaled: DataFrame, columns: list[str]):

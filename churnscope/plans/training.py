@@ -35,12 +35,10 @@ from churnscope.sources.tables import manifest
 log = logging.getLogger(__name__)
 _CACHE: dict = {}
 
-# A tuning fit is held by one task; more training rows than this are sampled for it, never for the final fit.
+# A tuning fit is held by one task; more training rows than this are sampled for it, but neither for its
+# validation nor for the final fit.
 TUNING_ROWS = 200_000
 
-# Neighbour search for SMOTE ranks rows along their first principal direction.
-SMOTE_SORT = None
-
 
 @dataclass
 class ModelFrame:
@@ -166,6 +164,11 @@ def linear_svm_fit(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- radial-kernel SVM
 
+def _margin_key(spark: SparkSession, base: str, *parts) -> tuple:
+    """Margins belong to one version of the tables, as their files' fingerprint tells."""
+    return spark.sparkContext.applicationId, registry.fingerprint(spark, base, ACCOUNT_TABLES), *parts
+
+
 def _rbf_fit(tr_vectors: DataFrame, c: float, d: int):
     gamma = MD.rbf_gamma(tr_vectors, d)
     fmap = MD.FourierMap.draw(d, gamma)
@@ -184,7 +187,7 @@ def tune_rbf_svm(spark: SparkSession, base: str) -> MD.TuningResult:
                 model, fmap = _rbf_fit(tr, p["C"], d)
                 pred = MD.rbf_margins(model, fmap, va).select("label", "margin")
                 pred = pred.checkpoint(eager=True)
-                _CACHE[(spark.sparkContext.applicationId, base, "rbf_oof", p["C"], fold)] = pred
+                _CACHE[_margin_key(spark, base, "rbf_oof", p["C"], fold)] = pred
                 out.append(pred.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)))
             return out
         return MD.cross_validate(mf.train, spec.N_FOLDS, MD.scaler_prepare(mf.columns), fp,
@@ -234,7 +237,7 @@ def out_of_fold_margins(spark: SparkSession, base: str, c: float, scaled: bool =
     d = len(mf.columns)
     oof = None
     for f in range(spec.N_FOLDS):
-        key = (spark.sparkContext.applicationId, base, "rbf_oof" if scaled else "rbf_oof_raw", c, f)
+        key = _margin_key(spark, base, "rbf_oof" if scaled else "rbf_oof_raw", c, f)
         if key not in _CACHE:
             tr = mf.train.where(F.col("fold") != f)
             va = mf.train.where(F.col("fold") == f)
@@ -270,9 +273,9 @@ def tune_boosted(spark: SparkSession, base: str, grid=None) -> MD.TuningResult:
     grid = grid or MD.BOOSTED_GRID
 
     def fold(number: int):
-        train, valid = (_bounded(mf.train.where(c)) for c in (F.col("fold") != number, F.col("fold") == number))
+        train, valid = _bounded(mf.train.where(F.col("fold") != number)), mf.train.where(F.col("fold") == number)
         stats = FE.fit_standardizer(train, mf.columns)
-        balanced = S.smote(train, mf.columns, sort_feature=SMOTE_SORT)
+        balanced = S.smote(train, mf.columns)
         return _scaled(mf, balanced, stats), _scaled(mf, valid, stats)
 
     def build():
@@ -286,7 +289,7 @@ def balanced_train(spark: SparkSession, base: str):
     def build():
         mf = model_frame(spark, base)
         stats = FE.fit_standardizer(mf.train, mf.columns)
-        balanced = _scaled(mf, S.smote(mf.train, mf.columns, sort_feature=SMOTE_SORT), stats)
+        balanced = _scaled(mf, S.smote(mf.train, mf.columns), stats)
         return stats, MD.right_sized(balanced.checkpoint(eager=True))
     return _memo(spark, base, "balanced_train", build)
 
@@ -334,12 +337,12 @@ def boosted_trees_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def boosted_baselines(spark: SparkSession, base: str) -> DataFrame:
-    """Two untuned boosted baselines on balanced rows: depth 5 (up to 32 leaves) and depth 6."""
+    """Two untuned boosted baselines on balanced rows: depth 4, which keeps trees below 32 leaves, and depth 6."""
     mf = model_frame(spark, base)
     stats, bal = balanced_train(spark, base)
     test = _scaled(mf, mf.test, stats)
     out = None
-    for name, (trees, depth, rate) in {"baseline_a": (100, 5, 0.1), "baseline_b": (100, 6, 0.1)}.items():
+    for name, (trees, depth, rate) in {"baseline_a": (100, 4, 0.1), "baseline_b": (100, 6, 0.1)}.items():
         model = MD.fit_boosted(bal, trees, depth, rate, 1.0)
         part = _scored(model.transform(test)).select(F.lit(name).alias("model"), spec.KEY, "label",
                                                      "prediction", "score")

@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnscope.operators import models as MD
-from churnscope.operators.boosting import fold_recalls, staged_margins
-from churnscope.operators.sampling import nearest_neighbours
+from churnscope.operators.boosting import fit_folds, fold_recalls, staged_margins
+from churnscope.operators.neighbours import nearest_neighbours
 from churnscope.operators.segments import assemble
 
 
@@ -32,8 +32,26 @@ def test_neighbours_match_all_pairs(spark):
     names = [f"f{i}" for i in range(8)]
     rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)],
                                  "_id long, " + ", ".join(f"{n} double" for n in names))
-    got = {(r["_id"], r["_pos"]): r["_nbr"] for r in nearest_neighbours(rows, names, 5, "f0", band=16).collect()}
+    got = {(r["_id"], r["_pos"]): r["_nbr"] for r in nearest_neighbours(rows, names, 5).collect()}
     distance = ((points[:, None] - points) ** 2).sum(axis=2)
     np.fill_diagonal(distance, np.inf)
     nearest = np.argsort(distance, axis=1)[:, :5]
     assert got == {(i, k): int(nearest[i, k]) for i in range(200) for k in range(5)}
+
+
+def test_all_validation_rows_count_when_training_rows_are_bounded(spark, monkeypatch):
+    from churnscope.plans import training
+    monkeypatch.setattr(training, "TUNING_ROWS", 50)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 2))
+    rows = assemble(spark.createDataFrame([(*map(float, r), int(r[0] > 0.5)) for r in x], "a double, b double, label int"),
+                    ["a", "b"], "features")
+    train = training._bounded(rows)
+    assert 20 < train.count() < 90
+    params = [{"trees": 3, "depth": 1, "rate": 0.1, "weight": 3.0}, {"trees": 1, "depth": 1, "rate": 0.1, "weight": 3.0}]
+    ensemble = fit_folds([train], params, [[0, 1]])[0, 0]
+    churned = x[x[:, 0] > 0.5]
+    margins = ensemble.staged_margins(churned, {1, 3})
+    expected = [(margins[3] >= 0).mean(), (margins[1] >= 0).mean()]
+    assert np.allclose(fold_recalls([(train, rows)], params, [[0, 1]]), expected)
+    assert fold_recalls([(train, rows.where("label = 0"))], params, [[0, 1]]) == [0.0, 0.0]

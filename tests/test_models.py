@@ -74,6 +74,19 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert all(len(v) == 1 for v in groups.values()) and len({next(iter(v)) for v in groups.values()}) == 3
 
 
+def test_kmeans_fits_share_scans_and_end_at_fixed_points(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(c, 1.0, (80, 2)) for c in ((0, 0), (8, 0), (0, 8), (9, 9))])
+    df, _ = _frame(spark, x, np.zeros(len(x), int))
+    fits = SG.fit_kmeans_sizes(df, [1, 2, 4], starts=4)
+    for k, fit in zip([1, 2, 4], fits, strict=True):
+        squared = ((x[:, None] - fit.centers) ** 2).sum(axis=2)
+        own = squared.argmin(axis=1)
+        assert len(fit.centers) == k and np.isclose(squared.min(axis=1).sum(), fit.inertia)
+        assert np.allclose(fit.centers, [x[own == i].mean(axis=0) for i in range(k)])
+    assert fits[0].inertia > fits[1].inertia > fits[2].inertia and fits[2].inertia < 3 * len(x)
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(200, 4)) @ rng.normal(size=(4, 4))

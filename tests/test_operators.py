@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import columns as C
 from churnscope.operators import explore, features as FE, metrics as M, profile, sampling as S
+from churnscope.operators import neighbours
+from churnscope.operators.joins import attach
+from churnscope.operators.neighbours import nearest_neighbours
 from churnscope.operators.ordering import global_rank, running_sums
 
 
@@ -115,7 +118,7 @@ def test_nearest_neighbours_exact(spark):
     rng = np.random.default_rng(3)
     pts = rng.integers(0, 6, size=(120, 3)).astype(float)  # made-up points with many ties
     df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "_id long, a double, b double, c double")
-    nb = S.nearest_neighbours(df, ["a", "b", "c"], 5, "a", band=4)
+    nb = nearest_neighbours(df, ["a", "b", "c"], 5)
     got = {}
     for r in nb.collect():
         got.setdefault(r._id, []).append(r._nbr)
@@ -128,25 +131,63 @@ def test_nearest_neighbours_exact(spark):
         assert all(d[j] <= kth for j in chosen)
 
 
+def test_rows_visit_few_cells_at_any_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 25)
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(20, 4)) * 10
+    compared = []
+    for n in (1000, 4000):
+        x = centres[rng.integers(0, 20, n)] * rng.random((n, 1)) + rng.normal(size=(n, 4)) * 0.01
+        rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "_id long, _x array<double>")
+        cells, visits = neighbours.cells_and_visits(rows, 6)
+        sizes = cells.groupBy("_cell").agg(F.count("*").alias("n"))
+        compared.append(visits.join(sizes, "_cell").agg(F.sum("n")).first()[0] / n)
+    assert compared[1] < 1.5 * compared[0] and compared[1] < 0.1 * 4000
+
+
+def test_many_copies_of_a_row_are_neighbours_in_id_order(spark):
+    rows = spark.createDataFrame([(i, 1.0, 2.0) for i in range(3000)] + [(3000, 1.5, 2.0)], "_id long, a double, b double")
+    got = {}
+    for r in nearest_neighbours(rows, ["a", "b"], 3).collect():
+        got.setdefault(r["_id"], {})[r["_pos"]] = r["_nbr"]
+    assert got == {i: dict(enumerate([j for j in range(5) if j != i][:3])) for i in range(3001)}
+
+
+def test_hot_keys_join_whatever_the_size_of_the_side(spark):
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(600)], "i long, k string")
+    side = spark.createDataFrame([("hot", 1)] + [(f"k{i}", 2) for i in range(300)], "k string, v int")
+    for how in ("left", "inner", "left_anti"):
+        expected = sorted(map(str, rows.join(side, "k", how).select(["k", "i"]).collect()))
+        for limit in (10, 1000):
+            assert sorted(map(str, attach(rows, side, ["k"], ["i"], how, limit).select("k", "i").collect())) == expected
+
+
+def test_split_by_counting_matches_the_sorted_split(spark, monkeypatch):
+    rows = [(f"c{i % 900}", i % 4 // 3 if i % 7 else None, i) for i in range(4000)] + [("hot", 1, i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "customerID string, label int, i int")
+    expected = {(r.i, r.customerID) for r in S.stratified_split(df).where("split = 'test'").collect()}
+    for most in (5, 10_000):
+        monkeypatch.setattr(S, "SORTED_ROWS", most)
+        got = S.split_rows(df)
+        assert got.columns == [*df.columns, "split"] and got.count() == df.where("label is not null").count()
+        assert {(r.i, r.customerID) for r in got.where("split = 'test'").collect()} == expected
+
+
 def test_smote_counts_and_interpolation(spark):
     rng = np.random.default_rng(11)
     rows = [(f"n{i}", 0, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 1, (30, 2)))]
     rows += [(f"p{i}", 1, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(5, 1, (12, 2)))]
     df = spark.createDataFrame(rows, "customerID string, label int, a double, b double")
-    out = S.smote(df, ["a", "b"], sort_feature="a")
+    out = S.smote(df, ["a", "b"])
     syn = out.where("is_synthetic").collect()
     assert len(syn) == 18 and all(r.label == 1 and r.customerID is None for r in syn)
     pos = np.array([[r[2], r[3]] for r in rows if r[1] == 1])
     lo, hi = pos.min(axis=0), pos.max(axis=0)
     for r in syn:
         assert lo[0] - 1e-9 <= r.a <= hi[0] + 1e-9 and lo[1] - 1e-9 <= r.b <= hi[1] + 1e-9
-    again = S.smote(df, ["a", "b"], sort_feature="a").where("is_synthetic")
+    again = S.smote(df, ["a", "b"]).where("is_synthetic")
     assert sorted((round(r.a, 9), round(r.b, 9)) for r in again.collect()) == \
         sorted((round(r.a, 9), round(r.b, 9)) for r in syn)
-    # Ranking along the principal direction finds the same exact neighbours.
-    by_pca = S.smote(df, ["a", "b"]).where("is_synthetic")
-    assert sorted((round(r.a, 9), round(r.b, 9)) for r in by_pca.collect()) == \
-        sorted((round(r.a, 9), round(r.b, 9)) for r in syn)
 
 
 def test_curves_small(spark):
