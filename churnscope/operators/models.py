@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from churnscope.operators import features as FE
-from churnscope.operators.segments import assemble, persisted
+from churnscope.operators.segments import assemble, right_sized
 
 C_GRID = [0.1, 1.0, 10.0]
+SVM_STEPS = 500
 BOOSTED_GRID = [
     {"trees": t, "depth": d, "rate": r, "weight": w}
     for t in (100, 200) for d in (3, 5) for r in (0.05, 0.1) for w in (1.0, 3.0)
@@ -42,21 +43,6 @@ BOOSTED_GRID = [
 
 # ---------------------------------------------------------------- preparation
 
-ROWS_PER_PARTITION = 500_000
-
-
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist a training frame with a partition count that follows its row count.
-
-    Iterative fits run one or more jobs per iteration over every partition;
-    a small frame spread over many partitions pays task overhead on each.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
-    return persisted(sized)
-
 def scaled_vectors(df: DataFrame, cols: Sequence[str], stats: dict[str, tuple[float, float]],
                    out: str = "features") -> DataFrame:
     """z-score ``cols`` with fitted statistics and assemble them into one vector."""
@@ -84,7 +70,7 @@ def fit_logistic(train: DataFrame, c: float, label: str = "label"):
 def fit_linear_svm(train: DataFrame, c: float, label: str = "label", features: str = "features"):
     n = train.count()
     svm = LinearSVC(featuresCol=features, labelCol=label, regParam=1.0 / (c * n),
-                    standardization=False, fitIntercept=True, maxIter=500, tol=1e-6)
+                    standardization=False, fitIntercept=True, maxIter=SVM_STEPS, tol=1e-6)
     return svm.fit(train)
 
 

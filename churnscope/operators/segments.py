@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from churnscope import spec
 
 START_ROWS = 4000
+ROWS_PER_PARTITION = 500_000
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -97,7 +98,7 @@ def fit_kmeans_sizes(vectors: DataFrame, sizes: Sequence[int], starts: int = 10,
     are drawn from a sample of ``START_ROWS`` rows.  A centroid without rows stays.
     """
     array = vector_to_array("features")
-    rows = persisted(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 32)).cast("double").alias("place")))
+    rows = right_sized(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 32)).cast("double").alias("place")))
     sample = np.array([r.x for r in rows.orderBy("place", "x").limit(START_ROWS).collect()])
     jobs = [(k, start) for k in sizes for start in range(starts)]
     fits = {job: _first_centers(sample, job[0], np.random.default_rng([seed, *job])) for job in jobs}
@@ -152,6 +153,19 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist a training frame with a partition count that follows its row count.
+
+    Iterative fits run one or more jobs per iteration over every partition;
+    a small frame spread over many partitions pays task overhead on each.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return persisted(sized)
+
+
 # ---------------------------------------------------------------- PCA
 
 def covariance(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:

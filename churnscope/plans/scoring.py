@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from churnscope.functions import columns as C
 from churnscope.operators import requests as R
 from churnscope.operators import features as FE
 from churnscope.operators.joins import attach
-from churnscope.operators.scoring import SCORED_COLUMNS, score_features, score_prepared
+from churnscope.operators.reasons import contributions, tree_reasons
+from churnscope.operators.scoring import SCORED_COLUMNS, request_features, score_features, score_prepared, with_model_vector
 from churnscope.session import work_dir
 from churnscope.sources import tables as T
 from churnscope.sources.bundle import Bundle
@@ -114,6 +116,35 @@ def retention_targets(spark: SparkSession, base: str) -> DataFrame:
                  F.avg("probability").alias("mean_probability")))
 
 
+def explained_requests(valid: DataFrame, bundle: Bundle, nodes: DataFrame, names: list[str]) -> DataFrame:
+    """Valid prepared requests with their scores and ``reasons``, one (feature, contribution) for each of ``names``."""
+    base, leaves = tree_reasons(nodes, list(bundle.model.treeWeights))
+    vectors = with_model_vector(valid, request_features(), bundle).select(*valid.columns, vector_to_array("_features").alias("inputs"))
+    parts = contributions(F.col("inputs"), leaves, len(names))
+    reasons = F.zip_with(F.lit(names), parts, lambda name, x: F.struct(name.alias("feature"), x.alias("contribution")))
+    return score_prepared(vectors, bundle, keep=["inputs"]).select(
+        "request_id", "probability", "risk_tier", reasons.alias("reasons"), F.lit(base).alias("base"))
+
+
+def score_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """How much each feature raised or lowered every request's churn score.
+
+    The three features that raise a High-risk request's score most are written as talking points.
+    """
+    path = trained_bundle(spark, base)
+    bundle = Bundle.load(spark, path)
+    names = FE.manifest_lists(T.manifest(spark, base))[spec.CLASSIFIER_LIST]
+    out = work_dir(spark, "score_reasons")
+    valid = R.prepared_requests(T.requests(spark, base), T.locale_values(spark, base)).where("valid")
+    explained_requests(valid, bundle, Bundle.tree_nodes(spark, path), names).write.parquet(f"{out}/requests")
+    rows = spark.read.parquet(f"{out}/requests")
+    raising = F.filter("reasons", lambda r: r["contribution"] > 0)
+    most = F.slice(F.reverse(F.array_sort(F.transform(raising, lambda r: F.struct(r["contribution"], r["feature"])))), 1, 3)
+    rows.where("risk_tier = 'High'").select("request_id", "probability", most["feature"].alias("features")).write.parquet(f"{out}/talking_points")
+    return rows.select("request_id", F.explode("reasons").alias("r"), "base", "probability").select(
+        "request_id", "r.feature", "r.contribution", "base", "probability")
+
+
 # ---------------------------------------------------------------- ingestion
 
 def account_violations(df: DataFrame) -> F.Column:

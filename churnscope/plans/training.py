@@ -336,13 +336,17 @@ def boosted_trees_fit(spark: SparkSession, base: str) -> DataFrame:
     return _scored(model.transform(_scaled(mf, mf.test, stats)))
 
 
+# Trees, depth and rate of the untuned baselines.
+BASELINES = {"baseline_a": (100, 4, 0.1), "baseline_b": (100, 6, 0.1)}
+
+
 def boosted_baselines(spark: SparkSession, base: str) -> DataFrame:
     """Two untuned boosted baselines on balanced rows: depth 4, which keeps trees below 32 leaves, and depth 6."""
     mf = model_frame(spark, base)
     stats, bal = balanced_train(spark, base)
     test = _scaled(mf, mf.test, stats)
     out = None
-    for name, (trees, depth, rate) in {"baseline_a": (100, 4, 0.1), "baseline_b": (100, 6, 0.1)}.items():
+    for name, (trees, depth, rate) in BASELINES.items():
         model = MD.fit_boosted(bal, trees, depth, rate, 1.0)
         part = _scored(model.transform(test)).select(F.lit(name).alias("model"), spec.KEY, "label",
                                                      "prediction", "score")

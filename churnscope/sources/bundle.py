@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from churnscope import spec
 
@@ -47,6 +47,12 @@ class Bundle:
         spark.createDataFrame([(self.state_json(folder),)], "state string").coalesce(1) \
             .write.mode("overwrite").json(f"{path}/state")
 
+    @staticmethod
+    def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
+        """The nodes of the saved model's trees, as (treeID, nodeData)."""
+        state = json.loads(spark.read.json(f"{path}/state").first()["state"])
+        return spark.read.parquet(f"{path}/{state['model_folder']}/data")
+
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
         """Load every part or raise; nothing is swallowed."""
