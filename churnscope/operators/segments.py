@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from churnscope import spec
 
 START_ROWS = 4000
+STEP_ROWS = 20_000  # rows of one task in a k-means step
+FEW_TASKS = 32
 ROWS_PER_PARTITION = 500_000
 
 
@@ -98,27 +100,30 @@ def fit_kmeans_sizes(vectors: DataFrame, sizes: Sequence[int], starts: int = 10,
     are drawn from a sample of ``START_ROWS`` rows.  A centroid without rows stays.
     """
     array = vector_to_array("features")
-    rows = right_sized(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 32)).cast("double").alias("place")))
+    rows = right_sized(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 20)).cast("double").alias("place")), STEP_ROWS)
+    partitions = rows.rdd.getNumPartitions()
     sample = np.array([r.x for r in rows.orderBy("place", "x").limit(START_ROWS).collect()])
     jobs = [(k, start) for k in sizes for start in range(starts)]
     fits = {job: _first_centers(sample, job[0], np.random.default_rng([seed, *job])) for job in jobs}
     inertia, before, active = {}, {}, jobs
-    totals = [F.sum(F.col("sums")[i]) for i in range(sample.shape[1])]
+    totals = [F.sum("n"), F.sum("checked"), F.sum("spread"), F.array(*[F.sum(F.col("sums")[i]) for i in range(sample.shape[1])])]
     schema = "center long, n long, checked long, spread double, sums array<double>"
     for _ in range(max_iter):
         parts = rows.mapInArrow(_assigned_sums([fits[job] for job in active]), schema)
-        # One row for each centroid.
-        found = sorted(parts.groupBy("center").agg(F.sum("n"), F.sum(F.col("checked").cast("decimal(38,0)")), F.sum("spread"), *totals)
-                       .collect())
+        # One row for each centroid, from each of a few tasks or from all together.
+        found = [[0, 0, 0.0, np.zeros(sample.shape[1])] for job in active for _ in range(job[0])]
+        for center, n, checked, spread, sums in (parts if partitions <= FEW_TASKS else parts.groupBy("center").agg(*totals)).collect():
+            own = found[center]
+            found[center] = [own[0] + n, own[1] + checked, own[2] + spread, own[3] + sums]
         going, at = [], 0
         for job in active:
             own = found[at:at + job[0]]
             at += job[0]
-            inertia[job] = sum(r[3] for r in own)
-            state = [r[1:3] for r in own]
+            inertia[job] = sum(r[2] for r in own)
+            state = [r[:2] for r in own]
             if state != before.get(job):
                 before[job] = state
-                fits[job] = np.array([np.array(r[4:]) / r[1] if r[1] else old for r, old in zip(own, fits[job], strict=True)])
+                fits[job] = np.array([r[3] / r[0] if r[0] else old for r, old in zip(own, fits[job], strict=True)])
                 going.append(job)
         active = going
         if not active:
