@@ -100,13 +100,13 @@ def fit_kmeans_sizes(vectors: DataFrame, sizes: Sequence[int], starts: int = 10,
     are drawn from a sample of ``START_ROWS`` rows.  A centroid without rows stays.
     """
     array = vector_to_array("features")
-    rows = right_sized(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 20)).cast("double").alias("place")), STEP_ROWS)
+    rows = right_sized(vectors.select(array.alias("x"), F.pmod(F.xxhash64(array), F.lit(1 << 32)).cast("double").alias("place")), STEP_ROWS)
     partitions = rows.rdd.getNumPartitions()
     sample = np.array([r.x for r in rows.orderBy("place", "x").limit(START_ROWS).collect()])
     jobs = [(k, start) for k in sizes for start in range(starts)]
     fits = {job: _first_centers(sample, job[0], np.random.default_rng([seed, *job])) for job in jobs}
     inertia, before, active = {}, {}, jobs
-    totals = [F.sum("n"), F.sum("checked"), F.sum("spread"), F.array(*[F.sum(F.col("sums")[i]) for i in range(sample.shape[1])])]
+    totals = [F.sum("n"), F.sum(F.col("checked").cast("decimal(38,0)")), F.sum("spread"), F.array(*[F.sum(F.col("sums")[i]) for i in range(sample.shape[1])])]
     schema = "center long, n long, checked long, spread double, sums array<double>"
     for _ in range(max_iter):
         parts = rows.mapInArrow(_assigned_sums([fits[job] for job in active]), schema)
