@@ -10,7 +10,6 @@ have in common.
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,20 +24,15 @@ _EMPTY = np.uint64(np.iinfo(np.uint64).max)
 
 def phrase_lengths(text: str) -> list[int]:
     """Lengths of the parse's phrases, which follow one another in the text."""
-    # A known phrase with one more character is looked up by the phrase's number and that character.
-    phrases: dict[int, int] = {}
-    phrase, ends = 0, [0]
-    for end, character in enumerate(map(ord, text), 1):
-        longer = phrases.get(phrase + character)
-        if longer is None:
-            phrases[phrase + character] = len(ends) << 21
-            ends.append(end)
-            phrase = 0
-        else:
-            phrase = longer
-    if phrase:
-        ends.append(len(text))
-    return [end - start for start, end in pairwise(ends)]
+    phrases: dict[str, None] = {}
+    phrase = ""
+    for character in text:
+        phrase += character
+        if phrase not in phrases:
+            phrases[phrase] = None
+            phrase = ""
+    lengths = list(map(len, phrases))
+    return [*lengths, len(phrase)] if phrase else lengths
 
 
 def fingerprint_texts(texts: list[str]) -> list[str]:
