@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from churnscope.operators import models as MD
 from churnscope.operators.boosting import fit_folds, fold_recalls, staged_margins
