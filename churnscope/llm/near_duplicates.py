@@ -14,8 +14,10 @@ group's size:
   first ``COORDINATES - min_matches + 1``, so only this prefix is posted;
 - in each posting list, documents are first compared with the one that shares
   most coordinates with others.  Documents that were compared with the same one
-  form its family; unless a family is connected by then, a second pass compares
-  its groups with each other, so no link between different groups is passed over.
+  form its family, and unless a family is connected by then, a second pass looks
+  for links between its groups, so none is passed over;
+- the second pass posts longer signatures, each document's rarest values first.
+  Documents that only share a page template then meet under no common value.
 """
 
 from __future__ import annotations
@@ -29,13 +31,17 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.components import connected_components
 from churnscope.llm.texts import mix64, seeded, text_blocks, word_hashes
-from churnscope.operators.joins import checked_small
+from churnscope.operators.joins import attach, checked_small
 from churnscope.session import checkpoint_root
 from churnscope.sources.tables import read_table
 
 COORDINATES = 24
+FINE_COORDINATES = 128
+# Documents that share a value of a long signature: below the first number the value
+# is rare, from the second on it is too common to compare all that have it.
+RARE_VALUE, COMMON_VALUE = 8, 64
 FAMILY_BLOCK = 1000
-_HASHES = 3 * COORDINATES
+_HASHES = max(3 * COORDINATES, FINE_COORDINATES)
 _FACTORS = seeded(11, _HASHES) | np.uint64(1)
 _OFFSETS = seeded(12, _HASHES)
 
@@ -52,16 +58,30 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The coordinates of one non-empty set."""
-    low = np.full(_HASHES, np.iinfo(np.uint64).max, np.uint64)
+def _minima(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The smallest value of each of ``n`` hash functions over a non-empty set."""
+    low = np.full(n, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 1024):
         part = shingles[at:at + 1024]
-        low = np.minimum(low, (_FACTORS[:, None] * part + _OFFSETS[:, None]).min(axis=1))
-    low = mix64(low).reshape(COORDINATES, 3)
+        low = np.minimum(low, (_FACTORS[:n, None] * part + _OFFSETS[:n, None]).min(axis=1))
+    return low
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The coordinates of one non-empty set."""
+    low = mix64(_minima(shingles, 3 * COORDINATES)).reshape(COORDINATES, 3)
     return mix64(low[:, 0] + low[:, 1] * np.uint64(3) + low[:, 2] * np.uint64(5)).view(np.int64)
 
 
+def _fine_signatures(words: int):
+    @F.pandas_udf("array<long>")
+    def run(texts: pd.Series) -> pd.Series:
+        # Values carry their coordinate, so equal ones always stand at the same place.
+        return pd.Series([mix64(mix64(_minima(s, FINE_COORDINATES)) ^ _OFFSETS[:FINE_COORDINATES]).view(np.int64)
+                          for s in shingle_sets(texts.tolist(), words)])
+    return run
+
+
 def _signatures(words: int):
     @F.pandas_udf("n_shingles long, digest binary, signature array<long>")
     def run(texts: pd.Series) -> pd.DataFrame:
@@ -128,17 +148,57 @@ def _linked_groups(words: int, percent: int):
     return run
 
 
+def rare_postings(signed: DataFrame, min_matches: int) -> DataFrame:
+    """The values under which each document (id, root, signature) has to be posted: (id, root, value, common).
+
+    Values are ordered by how many documents have them, with all below
+    ``RARE_VALUE`` documents taken as equally rare.  Two documents that agree in
+    ``min_matches`` values then agree in one that is among the first
+    ``FINE_COORDINATES - min_matches + 1`` of both.
+    """
+    values = signed.select("id", "root", F.explode("signature").alias("value"))
+    counts = values.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= RARE_VALUE)
+    ordered = (attach(values, counts, ["value"], spread_by=["id"]).groupBy("id", "root")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "value"))).alias("values")))
+    first = F.slice("values", 1, FINE_COORDINATES - min_matches + 1)
+    return (ordered.select("id", "root", F.explode(first).alias("v"))
+            .select("id", "root", "v.value", (F.col("v.n") >= COMMON_VALUE).alias("common")))
+
+
 def _between_groups(families: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join different groups of a family (head, id): documents that share a posting with its head.
 
-    A family is compared in blocks of about ``FAMILY_BLOCK`` documents, two at a
-    time, on the full sets.  Families that form one group are skipped.
+    Families that form one group are skipped.  The documents of the others are
+    posted under their rarest values, where fewer than ``COMMON_VALUE`` meet.  Only
+    documents that consist almost wholly of common text are left for ``_in_blocks``.
     """
     named = (families.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("head", "id", F.coalesce("root", "id").alias("root")))
-    sizes = (named.groupBy("head").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high and n > 2").select("head", F.ceil(F.col("n") / FAMILY_BLOCK).cast("int").alias("blocks")))
-    members = named.join(sizes, "head").checkpoint()
+    parted = (named.groupBy("head").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low < high and n > 2").select("head"))
+    members = attach(named, parted, ["head"], spread_by=["id"], how="inner").checkpoint()
+    ids = members.select("id", "root").distinct()
+    signed = (texts.join(checked_small(ids), "id").dropDuplicates(["id"])
+              .select("id", "root", _fine_signatures(words)("text").alias("signature")).checkpoint())
+    # Four standard deviations below the matches expected at the limit: about 1 in 30,000 such pairs has fewer.
+    share = percent / 100
+    least = int(FINE_COORDINATES * share - 4 * (FINE_COORDINATES * share * (1 - share)) ** 0.5)
+    posts = rare_postings(signed, least).checkpoint()
+    one = posts.where("not common").select("value", F.col("id").alias("a"), F.col("root").alias("root_a"))
+    two = one.toDF("value", "b", "root_b")
+    pairs = one.join(two, "value").where("a < b and root_a <> root_b").select("a", "b").distinct()
+    links = _confirmed(pairs, signed, texts, words, percent, least)
+    rest = checked_small(posts.where("common").select("id").distinct())
+    return links.unionByName(_in_blocks(members.join(rest, "id", "left_semi"), texts, words, percent))
+
+
+def _in_blocks(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the groups of each family (head, id, root), from comparing all its full sets.
+
+    A family is compared in blocks of about ``FAMILY_BLOCK`` documents, two at a time.
+    """
+    sizes = members.groupBy("head").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks"))
+    members = attach(members, sizes, ["head"], spread_by=["id"], how="inner")
     texts = texts.join(checked_small(members.select("id").distinct()), "id", "left_semi")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     blocks = (members.join(texts, "id").withColumn("block", block)

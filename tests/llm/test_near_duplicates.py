@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from churnscope.llm import near_duplicates as module
 from churnscope.llm.components import connected_components
 from churnscope.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -54,6 +57,61 @@ def test_groups_match_all_pairs(spark):
         assert {tuple(r) for r in got} == brute_force(rows, words, percent)
 
 
+def template_pages(n: int) -> list[tuple]:
+    """Invented pages: half of each text is a common template; every tenth page has a copy with one edited word."""
+    rng = random.Random(9)
+    template = " ".join(f"t{i}" for i in range(100))
+    rows = []
+    for i in range(n):
+        own = [f"p{i}w{j}" for j in range(100)]
+        rows.append((len(rows), template + " " + " ".join(own), None, "s", None, ""))
+        if i % 10 == 0:
+            own[rng.randrange(100)] = "edited"
+            rows.append((len(rows), template + " " + " ".join(own), None, "s", None, ""))
+    return rows
+
+
+def test_pages_with_a_common_template_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    confirmed, in_blocks = module._confirmed, module._in_blocks
+
+    def count_pairs(pairs, *rest):
+        pairs = pairs.checkpoint()
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    def count_members(members, *rest):
+        members = members.checkpoint()
+        compared.append(members.count() ** 2)
+        return in_blocks(members, *rest)
+    monkeypatch.setattr(module, "_confirmed", count_pairs)
+    monkeypatch.setattr(module, "_in_blocks", count_members)
+    for n in (300, 1200):
+        compared.clear()
+        rows = template_pages(n)
+        got = near_duplicates(spark.createDataFrame(rows, DOCS), 3, 85, 5)
+        assert got.where("not kept").count() == n // 10
+        # The number of comparisons follows the number of pages.
+        assert sum(compared) < 12 * len(rows)
+
+
+@pytest.mark.parametrize("common", [2, 10**9])
+def test_groups_match_all_pairs_whatever_counts_as_common(spark, monkeypatch, common):
+    monkeypatch.setattr(module, "RARE_VALUE", min(common, module.RARE_VALUE))
+    monkeypatch.setattr(module, "COMMON_VALUE", common)
+    monkeypatch.setattr(module, "FAMILY_BLOCK", 20)
+    rng = random.Random(3)
+    base = [f"b{i}" for i in range(150)]
+    rows = []
+    for i in range(60):  # invented chains: each text edits the one before, so links run between families
+        base = list(base)
+        for _ in range(rng.choice((1, 2, 4, 9))):
+            base[rng.randrange(150)] = f"n{rng.randrange(10**6)}"
+        rows.append((i, " ".join(base), None, "s", None, ""))
+    got = near_duplicates(spark.createDataFrame(rows, DOCS), 3, 85, 5)
+    assert {tuple(r) for r in got.collect()} == brute_force(rows, 3, 85)
+
+
 def test_empty_tables_and_missing_ids(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     odd = spark.createDataFrame([(None, "a b c", "", "", 1, ""), (4, "a b c", "", "", 1, "")], DOCS)
