@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.columns import safe_ratio
 from churnscope.operators.joins import checked_small
+from churnscope.operators.quantiles import exact_quantiles
 
 
 def _pairs(dims: Sequence[str], as_text: bool = True) -> Column:
@@ -85,11 +86,9 @@ def box_stats(df: DataFrame, measures: Sequence[str], group: str, k: float = 1.5
     broadcast back for the second pass.
     """
     long = _measures_long(df, measures, group)
-    q = (long.groupBy("measure", group)
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-         .select("measure", group, "n", F.col("_q")[0].alias("q1"),
-                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
+    q = (exact_quantiles(long, ["measure", group], "v", [0.25, 0.5, 0.75])
+         .select("measure", group, "n", F.col("quantiles")[0].alias("q1"),
+                 F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3")))
     q = q.withColumn("_lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                  T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -84,27 +86,24 @@ def duplicate_row_count(df: DataFrame, subset: Sequence[str] | None = None) -> D
 
 def quartile_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                     approx_accuracy: int | None = None) -> DataFrame:
-    """q1, q3, IQR and k-IQR fences per column over non-null values.
+    """q1, q3, IQR and k-IQR fences per column over non-null values; a column without any gets nulls.
 
-    Exact quartiles interpolate linearly between order statistics; Spark's
-    exact percentile keeps one counter per distinct value, so memory follows
-    the distinct values of the column, not its rows.  Pass ``approx_accuracy``
-    for high-cardinality columns to use a mergeable quantile sketch instead.
+    Exact quartiles interpolate linearly between order statistics.  Pass
+    ``approx_accuracy`` to read them from a mergeable quantile sketch instead,
+    which takes one scan and no sort.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(f"`{c}`").cast("double")
-        if approx_accuracy:
-            q = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), approx_accuracy)
-        else:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
-        aggs.append(q.alias(c))
-    wide = df.agg(*aggs)
-    rows = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"`{c}`")[0].cast("double").alias("q1"),
-                 F.col(f"`{c}`")[1].cast("double").alias("q3"))
-        for c in columns])).alias("_kv")).select("_kv.*")
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
+                                 for c in columns]))
+    long = df.select(values.alias("_kv")).select("_kv.*")
+    if approx_accuracy:
+        found = long.groupBy("column_name").agg(
+            F.percentile_approx("x", F.array(F.lit(0.25), F.lit(0.75)), approx_accuracy).alias("quantiles"))
+    else:
+        found = exact_quantiles(long, ["column_name"], "x", [0.25, 0.75])
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    # One row per column on both sides.
+    rows = (names.join(F.broadcast(found), "column_name", "left")
+            .select("column_name", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     return rows.select("column_name", "q1", "q3", iqr.alias("iqr"),
                        (F.col("q1") - F.lit(k) * iqr).alias("lower"),

@@ -14,6 +14,7 @@ from churnscope.operators import neighbours
 from churnscope.operators.joins import attach
 from churnscope.operators.neighbours import nearest_neighbours
 from churnscope.operators.ordering import global_rank, running_sums
+from churnscope.operators.quantiles import exact_quantiles
 
 
 def test_parse_plain_decimal(spark):
@@ -38,6 +39,29 @@ def test_quartile_fences_and_outliers(spark):
     assert profile.outlier_counts(flat, ["x"]).first()["outliers"] == 1
 
 
+def test_fences_of_columns_without_values(spark):
+    empty = spark.createDataFrame([], "x int, y double")
+    assert {tuple(r) for r in profile.quartile_fences(empty, ["x", "y"]).collect()} == {
+        ("x", None, None, None, None, None), ("y", None, None, None, None, None)}
+    half = spark.createDataFrame([(None, 2.0), (None, 4.0)], "x int, y double")
+    got = {r.column_name: (r.q1, r.q3) for r in profile.quartile_fences(half, ["x", "y"]).collect()}
+    assert got == {"x": (None, None), "y": (2.5, 3.5)}
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    groups = {"even": rng.normal(size=1001), "ties": rng.integers(0, 4, 2000) / 10, "one": np.array([-0.5]),
+              "two": np.array([7.0, 3.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("one", None), (None, 5.0), ("none", None)]
+    fractions = [0, 0.1, 0.25, 0.5, 0.75, 1]
+    got = {r.g: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double").repartition(5), ["g"], "v",
+                                           fractions).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert got[g].n == len(values)
+        assert got[g].quantiles == pytest.approx(list(np.quantile(values, fractions)), abs=1e-12)
+
+
 def test_vif(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 0.0), (3.0, 1.0)], "x double, y double")
     got = {r.feature: r.vif for r in profile.variance_inflation(df, ["x", "y"]).collect()}
