@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnscope.functions import columns as C
 from churnscope.operators import explore, features as FE, metrics as M, profile, sampling as S
 from churnscope.operators import neighbours
+from churnscope.operators import segments
 from churnscope.operators.joins import attach
 from churnscope.operators.neighbours import nearest_neighbours
 from churnscope.operators.ordering import global_rank, running_sums
@@ -195,6 +196,16 @@ def test_large_sides_are_never_broadcast(spark):
         assert joined.where("known").count() == 100
 
 
+def test_training_frames_use_all_cores_and_first_rows_are_the_first(spark):
+    assert segments.right_sized(spark.range(160_000).repartition(3)).rdd.getNumPartitions() == 8
+    assert [segments.fitting_tasks(n, 12) for n in (0, 5000, 100_000, 700_000, 6_000_001)] == [1, 1, 5, 12, 24]
+    rows = spark.range(5000).select(F.array(F.col("id").cast("double")).alias("x"), F.pmod(F.xxhash64("id"), F.lit(1 << 32)).cast("double").alias("place"))
+    copies = rows.where("id < 3").crossJoin(spark.range(900).select())
+    for frame in (rows, copies):
+        assert segments._first_rows(frame, 40).tolist() == [r.x for r in frame.orderBy("place", "x").limit(40).collect()]
+    assert len(segments._first_rows(rows, 9000)) == 5000
+
+
 def test_split_by_counting_matches_the_sorted_split(spark, monkeypatch):
     rows = [(f"c{i % 900}", i % 4 // 3 if i % 7 else None, i) for i in range(4000)] + [("hot", 1, i) for i in range(1500)]
     df = spark.createDataFrame(rows, "customerID string, label int, i int")
