@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 
+from churnscope.operators import boosting
 from churnscope.operators import models as MD
 from churnscope.operators.boosting import fit_folds, fold_recalls, staged_margins
 from churnscope.operators.neighbours import nearest_neighbours
@@ -54,3 +55,18 @@ def test_all_validation_rows_count_when_training_rows_are_bounded(spark, monkeyp
     expected = [(margins[3] >= 0).mean(), (margins[1] >= 0).mean()]
     assert np.allclose(fold_recalls([(train, rows)], params, [[0, 1]]), expected)
     assert fold_recalls([(train, rows.where("label = 0"))], params, [[0, 1]]) == [0.0, 0.0]
+
+
+def test_sibling_nodes_share_one_count(monkeypatch):
+    rng = np.random.default_rng(4)
+    binned, weight, product = rng.integers(0, 32, (3, 500)).astype(np.uint8), rng.integers(1, 4, 500).astype(float), rng.normal(size=500)
+    histograms, added = boosting._Histograms(binned, weight), []
+    histograms.root(product)
+    plain = boosting._Histograms._sums
+    monkeypatch.setattr(boosting._Histograms, "_sums", lambda self, node, rows, nodes: added.append(len(node)) or plain(self, node, rows, nodes))
+    node = np.zeros(500, np.int64)
+    for level in range(1, 4):
+        node = node * 2 + (binned[level - 1] > 20)
+        found = histograms.children(node)
+        assert np.allclose(found, plain(histograms, node, slice(None), 1 << level))
+    assert max(added) <= 250
