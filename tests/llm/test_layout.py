@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from churnscope.llm import training_order
 from churnscope.llm.mixing import _sized, mixing_plan, mixture, split_quotas, target_sizes
 from churnscope.llm.packing import CONTEXTS, STEP_TOKENS, default_tokenizer, pack_documents
 from churnscope.llm.sharding import contiguous_shards, cut_points
-from churnscope.llm.training_order import (END_ID, PAD_ID, SEQUENCE_IDS, id_width, read_slots, sequences_at, slots_of,
+from churnscope.llm.training_order import (END_ID, PAD_ID, SEQUENCE_IDS, id_width, packed, read_slots, sequences_at, slots_of,
                                            write_token_order, write_training_order)
 from churnscope.session import work_dir
 
@@ -151,6 +152,14 @@ def test_slots_are_a_permutation():
     assert (slots_of(np.arange(4097), 4097, 8) != slots).any()
 
 
+def test_sequences_travel_well_packed():
+    rng = np.random.default_rng(4)
+    phrases = [rng.zipf(1.3, 6) % 50_000 for _ in range(300)]
+    ids = np.concatenate([phrases[i] for i in rng.zipf(1.2, 683) % 300])[:SEQUENCE_IDS].astype("<u2").tobytes()
+    assert pa.decompress(packed(ids), len(ids), "zstd", asbytes=True) == ids
+    assert len(packed(ids)) < 0.97 * len(pa.compress(ids, "zstd", asbytes=True))
+
+
 def test_training_order_round_trip(spark, rows):
     streams = [(r[0], (r[1] or "").encode() + END_ID, "x") for r in rows] + [(1, None, "x")]
     folder = work_dir(spark, "order-test")
