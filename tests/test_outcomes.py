@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from churnscope.operators import metrics as M
+from churnscope.operators.requests import dedupe_requests
 from churnscope.plans import outcomes
 
 START = datetime(2026, 3, 5, 10)
@@ -27,6 +28,15 @@ def test_outcome_window(spark):
     assert outcomes.with_outcomes(requests, accounts, cancellations.limit(0)).count() == len(rows) == 4
 
 
+def test_copies_of_requests_are_looked_for_after_dealing_them_out(spark):
+    requests = spark.createDataFrame([(1, "a"), (2, None), (1, "a"), (3, "a"), (2, None)], "request_id long, customerID string")
+    distinct = dedupe_requests(requests)
+    # Plans are printed from the last step to the first one.
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted(r.request_id for r in distinct.collect()) == [1, 2, 3]
+
+
 def test_risk_changes(spark):
     scored = spark.createDataFrame(
         [(1, "a", START, 0.9, "High"), (3, "a", START, 0.2, "Low"), (2, "a", START + timedelta(1), 0.4, "Medium"),
