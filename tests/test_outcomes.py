@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.operators import metrics as M
 from churnscope.operators.requests import dedupe_requests
@@ -28,6 +29,15 @@ def test_outcome_window(spark):
     assert outcomes.with_outcomes(requests, accounts, cancellations.limit(0)).count() == len(rows) == 4
 
 
+def test_many_customers_are_not_broadcast(spark):
+    accounts = spark.range(200_001).select(F.col("id").cast("string").alias("customerID"))
+    requests = spark.createDataFrame([(1, "7", START), (2, "x", START)], "request_id long, customerID string, submitted_at timestamp")
+    cancellations = spark.createDataFrame([("7", START + timedelta(1))], "customerID string, cancelled_at timestamp")
+    rows = outcomes.with_outcomes(requests, accounts, cancellations)
+    assert "SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.request_id, r.churned) for r in rows.collect()] == [(1, 1)]
+
+
 def test_copies_of_requests_are_looked_for_after_dealing_them_out(spark):
     requests = spark.createDataFrame([(1, "a"), (2, None), (1, "a"), (3, "a"), (2, None)], "request_id long, customerID string")
     distinct = dedupe_requests(requests)
