@@ -51,6 +51,24 @@ def test_rbf_separates_rings_linear_does_not(spark):
     assert acc_rbf > 0.95 and acc_lin < 0.75
 
 
+def test_svm_fits_share_few_scans_and_end_at_the_optimum(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 4)) * [1, 1, 5, 20]
+    y = (x @ np.array([1.0, -1.0, 0.2, 0.02]) + rng.normal(size=500) > 0.5).astype(int)
+    df, _ = _frame(spark, x, y)
+    costs = [0.01, 0.1, 1.0, 10.0]
+    spark.sparkContext.setJobGroup("shared-fits", "")
+    fits = [fit for fit, _ in MD.fit_each([df], [("svm", c) for c in costs], 4)[0]]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("shared-fits")) < 200
+
+    def objective(c, w, b):
+        return w @ w / 2 + c * np.clip(1 - (2 * y - 1) * (x @ w + b), 0, None).sum()
+    for c, fit in zip(costs, fits, strict=True):
+        w, b = fit.coefficients.toArray(), fit.intercept
+        near = [objective(c, w + rng.normal(size=4) * size, b + rng.normal() * size) for size in (0.001, 0.01, 0.1) for _ in range(50)]
+        assert objective(c, w, b) < 1.001 * min(near)
+
+
 def test_platt_is_monotone(spark):
     rows = [(float(m), int(m + np.sin(i) > 0)) for i, m in enumerate(np.linspace(-3, 3, 200))]
     df = spark.createDataFrame(rows, "margin double, label int")
