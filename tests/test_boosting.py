@@ -70,3 +70,17 @@ def test_sibling_nodes_share_one_count(monkeypatch):
         found = histograms.children(node)
         assert np.allclose(found, plain(histograms, node, slice(None), 1 << level))
     assert max(added) <= 250
+
+
+def test_columns_with_few_bins_are_counted_together():
+    rng = np.random.default_rng(5)
+    bins = [2] * 12 + [5] * 8 + [32, 32]
+    binned = np.stack([rng.permutation(np.arange(600) % n) for n in bins]).astype(np.uint8)
+    weight, product, node = rng.integers(1, 4, 600).astype(float), rng.normal(size=600), rng.integers(0, 4, 600)
+    histograms = boosting._Histograms(binned, weight)
+    assert len(histograms.groups) < 8
+    histograms.root(product)
+    found = histograms._sums(node, slice(None), 4)
+    for number, column in enumerate(binned):
+        for kind, values in enumerate((weight, product)):
+            assert np.allclose(found[kind, :, number].ravel(), np.bincount(node * 32 + column, values, 128))
