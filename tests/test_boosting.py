@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
 
 from churnscope.operators import boosting
 from churnscope.operators import models as MD
 from churnscope.operators.boosting import fit_folds, fold_recalls, staged_margins
-from churnscope.operators.neighbours import nearest_neighbours
+from churnscope.operators.neighbours import _nearest, nearest_neighbours
 from churnscope.operators.segments import assemble
 
 
@@ -84,3 +85,14 @@ def test_columns_with_few_bins_are_counted_together():
     for number, column in enumerate(binned):
         for kind, values in enumerate((weight, product)):
             assert np.allclose(found[kind, :, number].ravel(), np.bincount(node * 32 + column, values, 128))
+
+
+def test_nearest_rows_of_many_queries_are_found_together(monkeypatch):
+    x = np.random.default_rng(6).integers(0, 4, (150, 3)) * 1000.1
+    rows = pd.DataFrame({"_id": np.random.default_rng(7).permutation(150), "_x": list(x)})
+    exact, calls = np.einsum, []
+    monkeypatch.setattr(np, "einsum", lambda *args: calls.append(1) or exact(*args))
+    found = {query: list(ids) for query, ids, _ in _nearest(rows, rows, 6)}
+    assert len(calls) == 1
+    for query, point in zip(rows["_id"], x, strict=True):
+        assert found[query] == list(rows["_id"].to_numpy()[np.lexsort((rows["_id"], ((x - point) ** 2).sum(axis=1)))][:6])
